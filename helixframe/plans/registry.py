@@ -1,0 +1,20 @@
+"""Name-to-job lookup used by the command line and the tests."""
+
+from __future__ import annotations
+
+from helixframe.plans import basic_jobs as B
+
+JOBS = {
+    "filter_callable_reads": B.filter_callable_reads,
+    "assign_home_bins": B.assign_home_bins,
+    "select_halo_reads": B.select_halo_reads,
+    "join_fragments_home_reads": B.join_fragments_home_reads,
+    "shard_reads_with_halo": B.shard_reads_with_halo,
+    "sequence_dictionary": B.sequence_dictionary,
+    "read_group_dictionary": B.read_group_dictionary,
+    "sam_header": B.sam_header,
+    "to_sam_records": B.to_sam_records,
+    "flagstat": B.flagstat,
+    "mapq_distribution": B.mapq_distribution,
+    "load_reference_fragments": B.load_reference_fragments,
+}
