@@ -22,6 +22,11 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _count(group: Column) -> Column:
+    """A regex group as a length, 0 when absent or when the CIGAR is null."""
+    return F.coalesce(F.when(group != "", group.cast("long")), F.lit(0).cast("long"))
+
+
 def cigar_ops(cigar: str | Column) -> Column:
     """array<struct<len:int, op:string>> of the CIGAR's elements."""
     c = _col(cigar)
@@ -53,8 +58,7 @@ def leading_clip(cigar: str | Column) -> Column:
     c = _col(cigar)
     h = F.regexp_extract(c, r"^([0-9]+)H", 1)
     s = F.regexp_extract(c, r"^(?:[0-9]+H)?([0-9]+)S", 1)
-    return (F.when(h == "", 0).otherwise(h.cast("long"))
-            + F.when(s == "", 0).otherwise(s.cast("long")))
+    return _count(h) + _count(s)
 
 
 def trailing_clip(cigar: str | Column) -> Column:
@@ -62,18 +66,15 @@ def trailing_clip(cigar: str | Column) -> Column:
     c = _col(cigar)
     h = F.regexp_extract(c, r"([0-9]+)H$", 1)
     s = F.regexp_extract(c, r"([0-9]+)S(?:[0-9]+H)?$", 1)
-    return (F.when(h == "", 0).otherwise(h.cast("long"))
-            + F.when(s == "", 0).otherwise(s.cast("long")))
+    return _count(h) + _count(s)
 
 
 def leading_soft_clip(cigar: str | Column) -> Column:
-    s = F.regexp_extract(_col(cigar), r"^(?:[0-9]+H)?([0-9]+)S", 1)
-    return F.when(s == "", 0).otherwise(s.cast("long"))
+    return _count(F.regexp_extract(_col(cigar), r"^(?:[0-9]+H)?([0-9]+)S", 1))
 
 
 def trailing_soft_clip(cigar: str | Column) -> Column:
-    s = F.regexp_extract(_col(cigar), r"([0-9]+)S(?:[0-9]+H)?$", 1)
-    return F.when(s == "", 0).otherwise(s.cast("long"))
+    return _count(F.regexp_extract(_col(cigar), r"([0-9]+)S(?:[0-9]+H)?$", 1))
 
 
 def with_elements(df: DataFrame, cigar: str = "cigar", out: str = "elems") -> DataFrame:

@@ -2,19 +2,31 @@
 
 from __future__ import annotations
 
-from helixframe.plans import basic_jobs as B
+from helixframe.plans import basic_jobs
+from helixframe.plans import duplicate_jobs
 
 JOBS = {
-    "filter_callable_reads": B.filter_callable_reads,
-    "assign_home_bins": B.assign_home_bins,
-    "select_halo_reads": B.select_halo_reads,
-    "join_fragments_home_reads": B.join_fragments_home_reads,
-    "shard_reads_with_halo": B.shard_reads_with_halo,
-    "sequence_dictionary": B.sequence_dictionary,
-    "read_group_dictionary": B.read_group_dictionary,
-    "sam_header": B.sam_header,
-    "to_sam_records": B.to_sam_records,
-    "flagstat": B.flagstat,
-    "mapq_distribution": B.mapq_distribution,
-    "load_reference_fragments": B.load_reference_fragments,
+    "filter_callable_reads": basic_jobs.filter_callable_reads,
+    "assign_home_bins": basic_jobs.assign_home_bins,
+    "select_halo_reads": basic_jobs.select_halo_reads,
+    "join_fragments_home_reads": basic_jobs.join_fragments_home_reads,
+    "shard_reads_with_halo": basic_jobs.shard_reads_with_halo,
+    "sequence_dictionary": basic_jobs.sequence_dictionary,
+    "read_group_dictionary": basic_jobs.read_group_dictionary,
+    "sam_header": basic_jobs.sam_header,
+    "to_sam_records": basic_jobs.to_sam_records,
+    "flagstat": basic_jobs.flagstat,
+    "mapq_distribution": basic_jobs.mapq_distribution,
+    "load_reference_fragments": basic_jobs.load_reference_fragments,
+    "template_signatures": duplicate_jobs.template_signatures,
+    "mark_duplicates": duplicate_jobs.mark_duplicates,
+    "duplicate_metrics": duplicate_jobs.duplicate_metrics,
+    "library_complexity": duplicate_jobs.library_complexity,
+    "approx_distinct_templates": duplicate_jobs.approx_distinct_templates,
+    "downsample_templates": duplicate_jobs.downsample_templates,
+    "mate_consistency_report": duplicate_jobs.mate_consistency_report,
+    "fix_mate_information": duplicate_jobs.fix_mate_information,
+    "discordant_pairs": duplicate_jobs.discordant_pairs,
+    "insert_size_metrics": duplicate_jobs.insert_size_metrics,
+    "late_lane_report": duplicate_jobs.late_lane_report,
 }
