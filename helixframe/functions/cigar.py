@@ -81,7 +81,9 @@ def with_elements(df: DataFrame, cigar: str = "cigar", out: str = "elems") -> Da
     """Add ``out``: array<struct<idx, op, len, ref_off, read_off>>.
 
     ``ref_off`` and ``read_off`` are the element's 0-based offsets from the
-    alignment start on the reference and in the stored read sequence.
+    alignment start on the reference and in the stored read sequence;
+    ``md_off`` counts the aligned and deleted reference bases before it (the
+    MD tag's coordinate); ``prev_op`` and ``next_op`` name its neighbours.
     """
     tmp = f"_{out}_ops"
     df = df.withColumn(tmp, cigar_ops(cigar))
@@ -93,5 +95,8 @@ def with_elements(df: DataFrame, cigar: str = "cigar", out: str = "elems") -> Da
 
     elems = F.transform(ops, lambda e, i: F.struct(
         i.alias("idx"), e["op"].alias("op"), e["len"].alias("len"),
-        prefix(REF_OPS, i).alias("ref_off"), prefix(READ_OPS, i).alias("read_off")))
+        prefix(REF_OPS, i).alias("ref_off"), prefix(READ_OPS, i).alias("read_off"),
+        prefix(ALIGNED_OPS + ("D",), i).alias("md_off"),
+        F.when(i > 0, F.element_at(ops, i)["op"]).alias("prev_op"),
+        F.when(i + 1 < F.size(ops), F.element_at(ops, i + 2)["op"]).alias("next_op")))
     return df.withColumn(out, elems).drop(tmp)
