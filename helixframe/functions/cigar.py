@@ -97,6 +97,6 @@ def with_elements(df: DataFrame, cigar: str = "cigar", out: str = "elems") -> Da
         i.alias("idx"), e["op"].alias("op"), e["len"].alias("len"),
         prefix(REF_OPS, i).alias("ref_off"), prefix(READ_OPS, i).alias("read_off"),
         prefix(ALIGNED_OPS + ("D",), i).alias("md_off"),
-        F.when(i > 0, F.element_at(ops, i)["op"]).alias("prev_op"),
-        F.when(i + 1 < F.size(ops), F.element_at(ops, i + 2)["op"]).alias("next_op")))
+        F.when(i > 0, F.try_element_at(ops, i)["op"]).alias("prev_op"),
+        F.when(i + 1 < F.size(ops), F.try_element_at(ops, i + 2)["op"]).alias("next_op")))
     return df.withColumn(out, elems).drop(tmp)

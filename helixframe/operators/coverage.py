@@ -205,7 +205,7 @@ def approx_depth_quantiles(depth: DataFrame, levels=(0.5, 0.9, 0.99), accuracy:
         F.percentile_approx("depth", list(levels), accuracy).alias("_q"),
         F.count(F.lit(1)).cast("long").alias("n_positions"))
     q = q.select("sample", "n_positions", F.posexplode("_q").alias("_i", "depth"))
-    lv = F.element_at(F.array(*[F.lit(float(x)) for x in levels]), F.col("_i") + 1)
+    lv = F.try_element_at(F.array(*[F.lit(float(x)) for x in levels]), F.col("_i") + 1)
     return q.select("sample", lv.alias("level"), F.col("depth").cast("long"), "n_positions")
 
 

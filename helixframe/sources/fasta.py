@@ -17,6 +17,27 @@ from helixframe.operators.prefix import running_sum
 #: Chunk length used to join reads to the genome.
 CHUNK = 1000
 
+# Genome tables derived from one FASTA input are built once per session and
+# persisted: every job joins reads to them several times.
+_PERSISTED: dict = {}
+
+
+def _memo(kind: str, fasta_lines: DataFrame, build, *args) -> DataFrame:
+    key = (kind, fasta_lines.semanticHash(), args)
+    hit = _PERSISTED.get(key)
+    if hit is not None and hit.sparkSession is fasta_lines.sparkSession:
+        return hit
+    df = build(fasta_lines, *args).persist()
+    _PERSISTED[key] = df
+    return df
+
+
+def release_genome_cache() -> None:
+    """Unpersist the genome tables built so far."""
+    for df in _PERSISTED.values():
+        df.unpersist()
+    _PERSISTED.clear()
+
 
 def fasta_lines_from_text(spark, paths) -> DataFrame:
     """FASTA text files to ``(line_no, text)`` with 1-based line numbers.
@@ -34,6 +55,10 @@ def genome_lines(fasta_lines: DataFrame) -> DataFrame:
 
     Columns: contig, contig_index (FASTA order), line_no, offset, seq.
     """
+    return _memo("lines", fasta_lines, _genome_lines)
+
+
+def _genome_lines(fasta_lines: DataFrame) -> DataFrame:
     lines = fasta_lines.select("line_no", F.regexp_replace("text", r"[\r\n]+$", "").alias("text"))
     lines = lines.withColumn("_is_header", F.col("text").startswith(">").cast("long"))
     lines = running_sum(lines, "_is_header", "line_no", "contig_index")
@@ -49,6 +74,10 @@ def genome_lines(fasta_lines: DataFrame) -> DataFrame:
 
 def contigs(fasta_lines: DataFrame) -> DataFrame:
     """One row per FASTA contig: contig, contig_length, contig_index (FASTA order)."""
+    return _memo("contigs", fasta_lines, _contigs)
+
+
+def _contigs(fasta_lines: DataFrame) -> DataFrame:
     lines = fasta_lines.select("line_no", "text").withColumn(
         "_is_header", F.col("text").startswith(">").cast("long"))
     lines = running_sum(lines, "_is_header", "line_no", "contig_index")
@@ -65,6 +94,14 @@ def contigs(fasta_lines: DataFrame) -> DataFrame:
 def fragments(fasta_lines: DataFrame, length: int = 10000) -> DataFrame:
     """Cut every contig into numbered fragments of ``length`` bases.
 
+    See ``_fragments``; the result is persisted per FASTA input and length.
+    """
+    return _memo("fragments", fasta_lines, _fragments, length)
+
+
+def _fragments(fasta_lines: DataFrame, length: int = 10000) -> DataFrame:
+    """Cut every contig into numbered fragments of ``length`` bases.
+
     Columns: contig, contig_length, bin, start_pos, end_pos, bases.  Each line
     is split into the (at most a few) fragments it touches, and pieces are
     concatenated per fragment in offset order; a fragment group holds at most
