@@ -4,6 +4,13 @@ from __future__ import annotations
 
 from helixframe.plans import basic_jobs
 from helixframe.plans import duplicate_jobs
+from helixframe.plans import base_jobs
+from helixframe.plans import coverage_jobs
+from helixframe.plans import variant_jobs
+from helixframe.plans import recalibration_jobs
+from helixframe.plans import io_jobs
+from helixframe.plans import streaming_jobs
+from helixframe.plans import realign_jobs
 
 JOBS = {
     "filter_callable_reads": basic_jobs.filter_callable_reads,
@@ -29,4 +36,51 @@ JOBS = {
     "discordant_pairs": duplicate_jobs.discordant_pairs,
     "insert_size_metrics": duplicate_jobs.insert_size_metrics,
     "late_lane_report": duplicate_jobs.late_lane_report,
+    "aligned_bases": base_jobs.aligned_bases,
+    "md_reference_bases": base_jobs.md_reference_bases,
+    "overlap_join_reads_known": base_jobs.overlap_join_reads_known,
+    "activity_profile": coverage_jobs.activity_profile,
+    "active_region_entry": coverage_jobs.active_region_entry,
+    "active_regions": coverage_jobs.active_regions,
+    "region_read_cap": coverage_jobs.region_read_cap,
+    "candidate_variant_positions": coverage_jobs.candidate_variant_positions,
+    "coverage_per_contig": coverage_jobs.coverage_per_contig,
+    "depth_histogram": coverage_jobs.depth_histogram,
+    "deepest_positions": coverage_jobs.deepest_positions,
+    "approx_depth_quantiles": coverage_jobs.approx_depth_quantiles,
+    "pileup_allele_counts": coverage_jobs.pileup_allele_counts,
+    "soft_clip_hotspots": coverage_jobs.soft_clip_hotspots,
+    "fragment_gc_content": coverage_jobs.fragment_gc_content,
+    "validate_known_variant_refs": variant_jobs.validate_known_variant_refs,
+    "known_variant_split_normalize": variant_jobs.known_variant_split_normalize,
+    "indels_from_known": variant_jobs.indels_from_known,
+    "indels_from_reads": variant_jobs.indels_from_reads,
+    "known_positions": variant_jobs.known_positions,
+    "load_known_variants": variant_jobs.load_known_variants,
+    "write_sites_vcf": variant_jobs.write_sites_vcf,
+    "genotype_known_sites": variant_jobs.genotype_known_sites,
+    "allele_counts_at_known_sites": variant_jobs.allele_counts_at_known_sites,
+    "annotate_known_ids": variant_jobs.annotate_known_ids,
+    "write_calls_vcf": variant_jobs.write_calls_vcf,
+    "sample_swap_check": variant_jobs.sample_swap_check,
+    "base_covariates": recalibration_jobs.base_covariates,
+    "mask_known_sites": recalibration_jobs.mask_known_sites,
+    "recalibration_observations": recalibration_jobs.recalibration_observations,
+    "dump_recalibration_observations": recalibration_jobs.dump_recalibration_observations,
+    "recalibration_model": recalibration_jobs.recalibration_model,
+    "recalibrate_base_qualities": recalibration_jobs.recalibrate_base_qualities,
+    "recalibration_before_after": recalibration_jobs.recalibration_before_after,
+    "quality_by_cycle_report": recalibration_jobs.quality_by_cycle_report,
+    "load_alignment_table": io_jobs.load_alignment_table,
+    "parse_sam_text": io_jobs.parse_sam_text,
+    "write_alignments_parquet": io_jobs.write_alignments_parquet,
+    "coordinate_sort_alignments": io_jobs.coordinate_sort_alignments,
+    "checkpointed_duplicate_marking": io_jobs.checkpointed_duplicate_marking,
+    "incremental_lane_merge": io_jobs.incremental_lane_merge,
+    "streaming_flagstat": streaming_jobs.streaming_flagstat,
+    "streaming_sample_coverage": streaming_jobs.streaming_sample_coverage,
+    "realignment_targets": realign_jobs.realignment_targets,
+    "target_consensuses": realign_jobs.target_consensuses,
+    "score_consensuses": realign_jobs.score_consensuses,
+    "realign_indels": realign_jobs.realign_indels,
 }

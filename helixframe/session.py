@@ -111,3 +111,14 @@ def delete_own_path(spark: SparkSession, path: str) -> None:
 def env_int(name: str, default: int) -> int:
     value = os.environ.get(name)
     return int(value) if value else default
+
+
+def materialize(df):
+    """Cut lineage: write ``df`` to the shared checkpoint folder and read it back.
+
+    Used between stages of multi-stage jobs so later stages plan against a
+    stored table instead of re-deriving (and re-analysing) the whole history,
+    and so a lost executor costs only the current stage.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
