@@ -11,6 +11,8 @@ from helixframe.plans import recalibration_jobs
 from helixframe.plans import io_jobs
 from helixframe.plans import streaming_jobs
 from helixframe.plans import realign_jobs
+from helixframe.plans import calling_jobs
+from helixframe.plans import pipeline_jobs
 
 JOBS = {
     "filter_callable_reads": basic_jobs.filter_callable_reads,
@@ -83,4 +85,11 @@ JOBS = {
     "target_consensuses": realign_jobs.target_consensuses,
     "score_consensuses": realign_jobs.score_consensuses,
     "realign_indels": realign_jobs.realign_indels,
+    "kmer_edges": calling_jobs.kmer_edges,
+    "assemble_haplotypes": calling_jobs.assemble_haplotypes,
+    "haplotype_events": calling_jobs.haplotype_events,
+    "read_likelihoods": calling_jobs.read_likelihoods,
+    "call_variants": calling_jobs.call_variants,
+    "preprocess_alignments": pipeline_jobs.preprocess_alignments,
+    "haplotype_caller_run": pipeline_jobs.haplotype_caller_run,
 }
