@@ -8,7 +8,7 @@ combined before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from helixframe.functions import cigar as C
@@ -278,3 +278,50 @@ def fragment_gc_content(fasta_lines: DataFrame, callable_reads: DataFrame, lengt
             .select("contig", "bin",
                     F.when(F.col("n_bases_acgt") > 0, F.col("_gc") / F.col("n_bases_acgt")).alias("gc_fraction"),
                     "n_bases_acgt", F.coalesce("n_reads", F.lit(0).cast("long")).alias("n_reads")))
+
+
+def callable_loci(depth: DataFrame, fasta_lines: DataFrame, min_callable: int = 4) -> DataFrame:
+    """Per sample, maximal runs of one state over the whole genome.
+
+    States: 'callable' (depth >= 4), 'low_coverage' (1..3), 'no_coverage'
+    (0) and 'ref_n' (N bases).  Covered positions and N positions become unit
+    spans merged per state (two-level merge); the gaps between all merged spans
+    of a sample and contig are the no-coverage runs.
+    """
+    state = F.when(F.col("depth") >= min_callable, "callable").otherwise("low_coverage")
+    cov = depth.select("sample", "contig", state.alias("state"), F.col("pos").alias("start_pos"),
+                       (F.col("pos") + 1).alias("end_pos"))
+    runs = IV.merge_intervals(cov, ["sample", "contig", "state"], adjacent=True)
+    ch = fasta.chunks(fasta_lines)
+    n_runs = ch.select("contig", "chunk_start", F.posexplode(F.split("chunk_bases", "(?<=N)(?!N)|(?<!N)(?=N)"))
+                       .alias("_i", "_piece"))
+    n_runs = n_runs.withColumn("_len", F.length("_piece"))
+    w = Window.partitionBy("contig", "chunk_start").orderBy("_i").rowsBetween(Window.unboundedPreceding, -1)
+    n_runs = n_runs.withColumn("_off", F.coalesce(F.sum("_len").over(w), F.lit(0)))
+    n_runs = n_runs.filter(F.col("_piece").startswith("N")).select(
+        "contig", (F.col("chunk_start") + F.col("_off")).alias("start_pos"),
+        (F.col("chunk_start") + F.col("_off") + F.col("_len")).alias("end_pos"))
+    n_runs = IV.merge_intervals(n_runs, ["contig"], adjacent=True)
+    samples = depth.select("sample").distinct()
+    # Samples and N runs are both small; each sample's genome carries the N runs.
+    ref_n = samples.crossJoin(F.broadcast(n_runs)).withColumn("state", F.lit("ref_n"))
+    known = runs.unionByName(ref_n.select("sample", "contig", "state", "start_pos", "end_pos"))
+    blocks = IV.merge_intervals(known.select("sample", "contig", "start_pos", "end_pos"), ["sample", "contig"],
+                                adjacent=True)
+    lengths = contigs(fasta_lines).select("contig", "contig_length")
+    grid = samples.crossJoin(F.broadcast(lengths))
+    wb = Window.partitionBy("sample", "contig").orderBy("start_pos")
+    b = blocks.withColumn("_prev_end", F.lag("end_pos").over(wb))
+    gaps = b.select("sample", "contig", F.coalesce("_prev_end", F.lit(0)).alias("start_pos"),
+                    F.col("start_pos").alias("end_pos"))
+    last = blocks.groupBy("sample", "contig").agg(F.max("end_pos").alias("_last"))
+    tail = grid.join(last, (grid["contig"] == last["contig"]) & grid["sample"].eqNullSafe(last["sample"]), "left")
+    tail = tail.select(grid["sample"], grid["contig"], F.coalesce(last["_last"], F.lit(0)).alias("start_pos"),
+                       grid["contig_length"].alias("end_pos"))
+    none = gaps.unionByName(tail).filter(F.col("end_pos") > F.col("start_pos")).withColumn("state", F.lit("no_coverage"))
+    return known.unionByName(none.select("sample", "contig", "state", "start_pos", "end_pos")).select(
+        "sample", "contig", "start_pos", "end_pos", "state")
+
+
+def contigs(fasta_lines: DataFrame) -> DataFrame:
+    return fasta.contigs(fasta_lines)

@@ -53,6 +53,7 @@ JOBS = {
     "pileup_allele_counts": coverage_jobs.pileup_allele_counts,
     "soft_clip_hotspots": coverage_jobs.soft_clip_hotspots,
     "fragment_gc_content": coverage_jobs.fragment_gc_content,
+    "callable_loci": coverage_jobs.callable_loci,
     "validate_known_variant_refs": variant_jobs.validate_known_variant_refs,
     "known_variant_split_normalize": variant_jobs.known_variant_split_normalize,
     "indels_from_known": variant_jobs.indels_from_known,
