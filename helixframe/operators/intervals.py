@@ -34,7 +34,10 @@ def overlap_join(left: DataFrame, right: DataFrame, left_span: tuple[str, str, s
     if how == "inner":
         return lb.join(rb, overlap & owner, "inner").drop("_lbin", "_rbin")
     if how in ("left_semi", "left_anti"):
-        keyed = left.withColumn("_row", F.monotonically_increasing_id())
+        # Rows are keyed by a fingerprint of all their columns: exact repeats
+        # share it and also share their overlaps, so the key is exact.
+        from helixframe.functions.rows import fingerprint
+        keyed = left.withColumn("_row", fingerprint(left))
         lb = keyed.withColumn("_lbin", F.explode(_bins(F.col(ls), F.col(le), bin_size)))
         overlap = ((lb[lc] == rb[rc]) & (lb["_lbin"] == rb["_rbin"]) & (lb[ls] < rb[re]) & (rb[rs] < lb[le]))
         hits = lb.join(rb, overlap, "left_semi").select("_row").distinct()

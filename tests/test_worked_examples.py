@@ -185,3 +185,12 @@ def test_downsampling_keeps_templates_whole(spark):
     assert 4 < len(names) < 80
     again = D.downsample_templates(df.repartition(5), 0.1, seed=7).collect()
     assert sorted(r.read_name for r in again) == sorted(r.read_name for r in kept)
+
+
+def test_overlap_semi_and_anti(spark):
+    left = spark.createDataFrame([("c", 0, 5), ("c", 0, 5), ("c", 10, 20), ("c", 30, 31)], "lc string, ls long, le long")
+    right = spark.createDataFrame([("c", 4, 12)], "rc string, rs long, re long")
+    semi = sorted(tuple(r) for r in IV.overlap_join(left, right, ("lc", "ls", "le"), ("rc", "rs", "re"), "left_semi").collect())
+    anti = sorted(tuple(r) for r in IV.overlap_join(left, right, ("lc", "ls", "le"), ("rc", "rs", "re"), "left_anti").collect())
+    assert semi == [("c", 0, 5), ("c", 0, 5), ("c", 10, 20)]
+    assert anti == [("c", 30, 31)]
