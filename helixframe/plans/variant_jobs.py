@@ -12,7 +12,7 @@ from helixframe.operators import vcf_text
 from helixframe.operators.coverage import coverage_reads
 from helixframe.operators.reads import filter_callable
 from helixframe.plans.common import reads, tables
-from helixframe.session import job_folder
+from helixframe.session import job_folder, materialize
 from helixframe.sources import fasta, sinks
 from helixframe.sources.alignments import read_group_info
 from helixframe.sources.vcf import load_known_variants as load_sites
@@ -104,15 +104,14 @@ def annotate_known_ids(spark: SparkSession, folder: str) -> DataFrame:
 def write_calls_vcf(spark: SparkSession, folder: str) -> DataFrame:
     """Write the annotated calls as one sorted multi-sample VCF file."""
     t = tables(spark, folder)
-    calls = _annotated(spark, folder).cache()
+    calls = materialize(_annotated(spark, folder))
     samples = sorted(r["sample"] for r in calls.select("sample").distinct().collect())
     lines = vcf_text.calls_vcf_lines(calls, fasta.contigs(t.fasta_lines()), samples)
     path = job_folder(spark, "calls") + ".vcf"
     sinks.write_single_text(spark, lines, path)
-    calls.unpersist()
     return sinks.read_text_lines(spark, path)
 
 
 def sample_swap_check(spark: SparkSession, folder: str) -> DataFrame:
     """Pairwise genotype concordance between samples at confident known sites."""
-    return G.sample_swap_check(genotype_known_sites(spark, folder))
+    return G.sample_swap_check(materialize(genotype_known_sites(spark, folder)))
