@@ -91,7 +91,8 @@ def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
         return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     base = F.filter("secrets", lambda s: s["kind"].isin(BASE))
-    counts = [F.size(F.filter("secrets", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in BASE]
+    kinds = F.transform("secrets", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in BASE]
     return found.select("doc_id", *counts, F.sha2(places(base).cast("binary"), 256).alias("base_sha256"),
                         places(F.col("secrets")).alias("spans"))
 

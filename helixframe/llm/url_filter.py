@@ -47,6 +47,14 @@ def _tokens() -> Column:
     return F.array_sort(F.array_distinct(F.concat(domains, F.transform(steps, lambda s: F.concat(F.lit("path="), s)))))
 
 
+def _shortest(mined: DataFrame) -> DataFrame:
+    """``mined`` without rules that only add a token to another rule's."""
+    shorter = F.transform("antecedent", lambda t: F.array_sort(F.array_remove("antecedent", t)))
+    longer = (mined.select("antecedent", "consequent", F.explode(shorter).alias("part"))
+              .join(mined.select(F.col("antecedent").alias("part"), "consequent"), ["part", "consequent"]))
+    return mined.join(longer, ["antecedent", "consequent"], "left_anti")
+
+
 def _matched(urls: DataFrame, mined: DataFrame) -> DataFrame:
     """The verdict of the surest mined rule for every token set that one matches.
 
@@ -71,7 +79,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], key: str = "p
     ("example.com/en/", "block"). A rule fits its host and all subdomains where
     the path starts with the rule's; the longest decides. URLs so decided are the
     labels from which frequent token combinations are mined, and combinations
-    that nearly always go with one verdict judge the others. What none of them
+    that nearly always go with one verdict judge the others; of such combinations,
+    only those without superfluous tokens are used. What none of them
     matches is allowed.
 
     A URL that is null or has no ``://`` has an empty host and path. Repeated rows
@@ -84,8 +93,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], key: str = "p
         F.array_append("tokens", F.concat(F.lit(_VERDICT), F.col("verdict"))).alias("items"))
     open_urls = urls.where("verdict is null")
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(labelled)
-    mined = materialize(model.associationRules.select("antecedent", "consequent", "confidence", "support")
+    mined = materialize(model.associationRules.select(F.array_sort("antecedent").alias("antecedent"), "consequent", "confidence", "support")
                         .where(F.startswith(F.col("consequent")[0], F.lit(_VERDICT))))
-    return (urls.join(_matched(open_urls, mined), "tokens", "left")
+    return (urls.join(_matched(open_urls, _shortest(mined)), "tokens", "left")
             .select(F.col("key").alias(key), "host", "path", "rule",
                     F.coalesce("verdict", "mined", F.lit(ALLOW)).alias("verdict")))
