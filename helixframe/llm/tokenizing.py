@@ -10,8 +10,9 @@ from array import array
 import numpy as np
 import regex
 
-#: Distinct words that one worker remembers before it starts afresh.
-REMEMBERED = 500_000
+#: Distinct words after which a worker starts a new set of remembered ones. The last
+#: set is kept beside it, so that frequent words are never forgotten.
+REMEMBERED = 400_000
 
 #: How byte-level tokenizers split a text when their file states no pattern.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -39,6 +40,7 @@ class WordTokens(dict):
     def __init__(self, data: str, keep=lambda ids: ids):
         """``data``: the tokenizer's JSON text; ``keep``: what to remember of the ids."""
         super().__init__()
+        self.last: dict = {}
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use all cores
         from tokenizers import Tokenizer
         self.tokenizer, self.keep = Tokenizer.from_str(data), keep
@@ -55,17 +57,21 @@ class WordTokens(dict):
         self.letters = _byte_letters()
 
     def __missing__(self, word: bytes):
-        text = word.decode()
-        if self.pieces and self._PLAIN.fullmatch(text):
-            ids = [token.id for piece in self.pieces(text.lower() if self.lower else text)
-                   for token in self.model.tokenize(piece.encode().decode("latin-1").translate(self.letters))]
-        else:
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        held = self.last.get(word)
+        if held is None:
+            held = self.keep(self._encode(word.decode()))
         if len(self) >= REMEMBERED:
+            self.last = dict(self)
             self.clear()
-        self[word] = held = self.keep(ids)
+        self[word] = held
         return held
 
+    def _encode(self, text: str) -> list[int]:
+        if self.pieces and self._PLAIN.fullmatch(text):
+            return [token.id for piece in self.pieces(text.lower() if self.lower else text)
+                    for token in self.model.tokenize(piece.encode().decode("latin-1").translate(self.letters))]
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
 
 class WordIds:
     """Token ids of whole texts, for tokenizers that drop white space and so never
