@@ -21,8 +21,9 @@ def coordinate_ranks(reads: DataFrame, contigs: DataFrame, bucket_width: int = 1
     placed = F.col("contig").isNotNull()
     o1 = F.when(~placed, F.lit(UNPLACED_ORDER + 1)).otherwise(F.coalesce("contig_index", F.lit(UNPLACED_ORDER)))
     o2 = F.when(placed & F.col("contig_index").isNull(), F.col("contig")).otherwise(F.lit(""))
-    o3 = F.coalesce(F.floor(F.col("start_pos") / bucket_width), F.lit(-1))
-    return number_rows(r, [o1, o2, o3], [F.col("start_pos").asc_nulls_first(), F.col("read_name"), F.col("flag")],
+    start = F.when(placed, F.col("start_pos"))  # rows without a contig go by name and flag
+    o3 = F.coalesce(F.floor(start / bucket_width), F.lit(-1))
+    return number_rows(r, [o1, o2, o3], [start.asc_nulls_first(), F.col("read_name"), F.col("flag")],
                        out="rank", first=0).drop("contig_index")
 
 

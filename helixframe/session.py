@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -46,6 +47,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     folder = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not folder:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="helixframe-checkpoints-")
         sc.setCheckpointDir(folder)
     elif sc.getCheckpointDir() is None:
@@ -59,18 +62,6 @@ def job_folder(spark: SparkSession, name: str) -> str:
     return f"{base}/helixframe-jobs/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str | None:
-    """The local file-system path of ``path`` when it is one, else None."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-        return path
-    if "://" in path:
-        return None
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked through Hadoop's file system so that any
     cluster store works."""
@@ -108,11 +99,6 @@ def delete_own_path(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
-def env_int(name: str, default: int) -> int:
-    value = os.environ.get(name)
-    return int(value) if value else default
-
-
 def materialize(df):
     """Cut lineage: write ``df`` to the shared checkpoint folder and read it back.
 

@@ -17,7 +17,6 @@ from helixframe import schemas
 from helixframe.functions import cigar as C
 from helixframe.functions import flags as FL
 from helixframe.operators.reads import flagstat as flagstat_counts
-from helixframe.session import path_exists
 from helixframe.sources.alignments import flatten, read_group_info
 
 FLAGSTAT_COLUMNS = ["sample", "total", "secondary", "supplementary", "duplicates", "qc_failed", "mapped", "paired",
@@ -87,7 +86,3 @@ def streaming_sample_coverage(spark: SparkSession, source: str, read_groups: Dat
                         (F.col("aligned_bases") / F.col("contig_length")).alias("mean_depth"))
     return _run(agg.writeStream.outputMode("complete").foreachBatch(_epoch_writer(output, finish)), checkpoint,
                 output, until_done)
-
-
-def has_result(spark: SparkSession, output: str) -> bool:
-    return path_exists(spark, output)
