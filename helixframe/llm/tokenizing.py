@@ -12,7 +12,7 @@ import regex
 
 #: Distinct words after which a worker starts a new set of remembered ones. The last
 #: set is kept beside it, so that frequent words are never forgotten.
-REMEMBERED = 400_000
+REMEMBERED = 800_000
 
 #: How byte-level tokenizers split a text when their file states no pattern.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
