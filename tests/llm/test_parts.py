@@ -137,3 +137,12 @@ def test_pipeline_decides_on_every_document(spark, tmp_path):
     assert [set(x) for x in kept.values()] == [{0, 1, 3, 5}, {0, 3, 5}, {0, 5}, {0, 5}]
     assert kept["secrets"] == {0: base, 5: "The [secret] was found in a file that nobody else has."}
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == {0, 5}
+
+
+def test_one_row_of_each_group_stays(spark):
+    """Made-up documents: two copies of a text, one of them stored twice, and one without an id."""
+    words = " ".join(f"word{i}" for i in range(60))
+    rows = [(1, words), (1, words), (2, words), (3, "another text"), (None, "no id")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert sorted((r.doc_id or 0) for r in kept.collect()) == [0, 1, 3]
