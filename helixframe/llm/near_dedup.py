@@ -19,6 +19,8 @@ from helixframe.session import materialize, ship_package
 BANDS, ROWS = 21, 6
 #: Distinct texts, and shingles, that one comparison holds in memory at most.
 CELL_TEXTS, CELL_SHINGLES = 2048, 2_000_000
+#: Texts whose copies make up this fraction (one in so many) of all documents are common.
+COMMON = 1000
 
 
 def shingle_sets(texts: list[bytes], words: int) -> Iterator[np.ndarray]:
@@ -170,6 +172,23 @@ def _cells(bands: DataFrame) -> DataFrame:
             .select("doc_id", F.explode(F.when(F.col("parts") == 1, F.array("band")).otherwise(pairs)).alias("cell")))
 
 
+def _labelled(sketches: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add to ``sketches`` the component of every document with words.
+
+    A text with very many copies would send all of them to one task. Such texts,
+    each a ``COMMON``-th of all documents or more and so at most ``COMMON``, are
+    broadcast; all others are joined by key.
+    """
+    texts = sketches.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
+    texts = texts.join(groups, "node", "left").select("set_key", "copies", F.coalesce("component", "node").alias("component"))
+    least = max(2, sketches.count() / COMMON)
+    common = F.broadcast(texts.where(F.col("copies") >= least).drop("copies"))
+    others = texts.where(F.col("copies") < least).drop("copies")
+    marked = sketches.join(common, "set_key", "left")
+    settled = F.col("set_key").isNull() | F.col("component").isNotNull()
+    return marked.where(settled).unionByName(marked.where(~settled).drop("component").join(others, "set_key", "left"))
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of ``words``-word shingles are nearly equal.
 
@@ -197,8 +216,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     members = texts.join(cells, "doc_id").repartition("cell").sortWithinPartitions("cell", "doc_id")
     links = members.mapInArrow(_confirmer(words, percent), "a long, b long")
     groups = connected_components(links)
-    found = (sketches.select("doc_id", "n_shingles", "set_key").join(first, "set_key", "left")
-             .join(groups.withColumnRenamed("node", "first_id"), "first_id", "left"))
-    component = F.coalesce("component", "first_id", "doc_id")
+    found = _labelled(sketches.select("doc_id", "n_shingles", "set_key"), groups)
+    component = F.coalesce("component", "doc_id")
     return found.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), component).alias("component_id")) \
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
