@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 
-from helixframe.operators.calling import kmer_edges
+from helixframe.operators.calling import genotype_events, kmer_edges
 from helixframe.operators.sorting import coordinate_ranks
 from helixframe.plans import realign_jobs
 
@@ -27,3 +27,14 @@ def test_reads_without_contig_are_sorted_by_name(spark):
 
 def test_reads_without_qualities_are_scored(spark, data_dir):
     assert realign_jobs.score_consensuses(spark, os.path.join(data_dir, "odd")).count() > 0
+
+
+def test_very_unlikely_reads_still_count_as_heterozygous(spark):
+    rows = [("r", "s", f"read{i}", h, -400.0 - 10 * (i % 2 == h)) for i in range(20) for h in (0, 1)]
+    likelihoods = spark.createDataFrame(rows, "region_id string, sample string, read_id string, haplotype_id int, log10_likelihood double")
+    events = spark.createDataFrame([("r", 1, "c1", 50, "A", "G")],
+                                   "region_id string, haplotype_id int, contig string, pos long, ref string, alt string")
+    regions = spark.createDataFrame([("r", 0, 100)], "region_id string, core_start long, core_end long")
+    found = genotype_events(likelihoods, None, events, regions).collect()
+    assert [(c.gt, c.ad, c.pl[1]) for c in found] == [("0/1", [10, 10], 0)]
+    assert genotype_events(likelihoods, None, events, regions, min_quality=1e6).count() == 0
