@@ -67,6 +67,13 @@ class WordTokens(dict):
         return held
 
     def _encode(self, text: str) -> list[int]:
+        if self.pieces and text.isascii() and text.isprintable() and "<" not in text:  # bytes stand for themselves
+            pieces = self.pieces(text.lower() if self.lower else text)
+            if " " in text:
+                pieces = [piece.replace(" ", self.letters[32]) for piece in pieces]
+            if len(pieces) == 1:
+                return [token.id for token in self.model.tokenize(pieces[0])]
+            return [token.id for piece in pieces for token in self.model.tokenize(piece)]
         if self.pieces and self._PLAIN.fullmatch(text):
             return [token.id for piece in self.pieces(text.lower() if self.lower else text)
                     for token in self.model.tokenize(piece.encode().decode("latin-1").translate(self.letters))]
