@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from helixframe.session import materialize
 
-#: Mined rules must hold for this share of the labelled URLs that they match, and
-#: match this share of all labelled URLs.
+#: Mined rules must hold for this share of all URLs that they match, labelled or not,
+#: and match this share of all labelled URLs.
 CONFIDENCE, SUPPORT = 0.95, 0.001
 ALLOW, BLOCK = "allow", "block"
 _VERDICT = "verdict="
@@ -55,19 +55,35 @@ def _shortest(mined: DataFrame) -> DataFrame:
     return mined.join(longer, ["antecedent", "consequent"], "left_anti")
 
 
-def _matched(urls: DataFrame, mined: DataFrame) -> DataFrame:
-    """The verdict of the surest mined rule for every token set that one matches.
+def _matches(sets: DataFrame, mined: DataFrame) -> DataFrame:
+    """A row for every row of ``sets`` and mined rule whose tokens are all in its ``tokens``.
 
-    An inverted index leads from tokens to rules; a rule matches where all its
-    tokens are found.
+    An inverted index leads from tokens to rules. Rows of ``sets`` must be distinct.
     """
     rules = mined.withColumn("rule_id", F.xxhash64("antecedent", "consequent")).withColumn("size", F.size("antecedent"))
-    index = rules.select("rule_id", "size", "confidence", "support", "consequent", F.explode("antecedent").alias("token"))
-    sets = urls.select("tokens").distinct().withColumn("token", F.explode("tokens"))
+    held = [c for c in rules.columns if c != "antecedent"]
+    return (sets.withColumn("token", F.explode("tokens")).join(rules.select(*held, F.explode("antecedent").alias("token")), "token")
+            .groupBy(*sets.columns, *held).agg(F.count("*").alias("found")).where("found = size"))
+
+
+def _confirmed(urls: DataFrame, mined: DataFrame, confidence: float) -> DataFrame:
+    """The rules of ``mined`` that hold for a share of ``confidence`` of all URLs they match.
+
+    An undecided URL speaks for no verdict. So tokens that are labelled in one corner
+    only, such as a domain in one language, don't decide on everything else that has them.
+    """
+    sets = urls.groupBy("tokens", "verdict").agg(F.count("*").alias("urls"))
+    agrees = F.col("consequent")[0] == F.concat(F.lit(_VERDICT), F.col("verdict"))
+    shares = (_matches(sets, mined.select("antecedent", "consequent")).groupBy("rule_id")
+              .agg((F.sum(F.when(agrees, F.col("urls")).otherwise(0)) / F.sum("urls")).alias("confidence")))
+    return (mined.drop("confidence").withColumn("rule_id", F.xxhash64("antecedent", "consequent"))
+            .join(shares.where(F.col("confidence") >= confidence), "rule_id").drop("rule_id"))
+
+
+def _matched(urls: DataFrame, mined: DataFrame) -> DataFrame:
+    """The verdict of the surest mined rule for every token set that one matches."""
     surest = F.max(F.struct("confidence", "support", "size", F.col("consequent")[0].alias("verdict")))
-    return (sets.join(index, "token")
-            .groupBy("tokens", "rule_id", "size", "confidence", "support", "consequent").agg(F.count("*").alias("found"))
-            .where("found = size").groupBy("tokens").agg(surest.alias("rule"))
+    return (_matches(urls.select("tokens").distinct(), mined).groupBy("tokens").agg(surest.alias("rule"))
             .select("tokens", F.substr("rule.verdict", F.lit(len(_VERDICT) + 1)).alias("mined")))
 
 
@@ -80,7 +96,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], key: str = "p
     the path starts with the rule's; the longest decides. URLs so decided are the
     labels from which frequent token combinations are mined, and combinations
     that nearly always go with one verdict judge the others; of such combinations,
-    only those without superfluous tokens are used. What none of them
+    only those without superfluous tokens are used. "Nearly always" is a share of
+    all URLs with these tokens, undecided ones included. What none of them
     matches is allowed.
 
     A URL that is null or has no ``://`` has an empty host and path. Repeated rows
@@ -95,6 +112,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], key: str = "p
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(labelled)
     mined = materialize(model.associationRules.select(F.array_sort("antecedent").alias("antecedent"), "consequent", "confidence", "support")
                         .where(F.startswith(F.col("consequent")[0], F.lit(_VERDICT))))
+    mined = materialize(_confirmed(urls, mined, confidence))
     return (urls.join(_matched(open_urls, _shortest(mined)), "tokens", "left")
             .select(F.col("key").alias(key), "host", "path", "rule",
                     F.coalesce("verdict", "mined", F.lit(ALLOW)).alias("verdict")))

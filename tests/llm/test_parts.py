@@ -110,6 +110,14 @@ def test_url_rules_and_mined_rules(spark):
     assert rows[300].rule is None and rows[300].verdict == "block" and rows[301].verdict == "allow"
 
 
+def test_rules_for_one_corner_do_not_judge_a_whole_domain(spark):
+    """Made-up pages: of .net only Spanish ones are blocked by hand, and of English ones only example.com's."""
+    urls = [f"http://s{i % 5}.{place}/{i}" for i in range(60) for place in ("net/es", "example.com/en", "net/en", "org/en", "net/de")]
+    rows = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), jobs.URL_RULES).collect()
+    assert len(rows) == 300 and {r.verdict for r in rows if r.rule} == {"block"}
+    assert {r.verdict for r in rows if not r.rule} == {"allow"}
+
+
 @pytest.mark.parametrize("job", [
     jobs.group_near_duplicates, jobs.predict_languages, jobs.count_document_tokens, jobs.report_contamination, jobs.shard_documents,
     jobs.judge_document_quality, jobs.pack_sequences, jobs.scan_secrets, jobs.filter_page_urls, jobs.store_token_ids,
