@@ -14,7 +14,7 @@ from helixframe.llm import decontamination, jobs, near_dedup
 from helixframe.llm.components import connected_components
 from helixframe.llm.language_id import SuffixAutomaton
 from helixframe.llm.packing import choose_cuts
-from helixframe.llm.quality_rules import surely_rare
+from helixframe.llm.quality_rules import judge_quality, surely_rare
 from helixframe.llm.sharding import communication_matrix, draw_hypergeometric
 from helixframe.llm.simple8b import decode, encode
 from helixframe.llm.url_filter import judge_urls
@@ -118,6 +118,17 @@ def test_rules_for_one_corner_do_not_judge_a_whole_domain(spark):
     assert {r.verdict for r in rows if not r.rule} == {"allow"}
 
 
+def test_quality_cutoffs_reach_small_strata(spark):
+    """Made-up documents: a common language, a rare one, and one whose good texts are full of symbols."""
+    plain, marked = " ".join(f"word{i}" for i in range(20)), " ".join(f"w{i}#$" for i in range(20))
+    docs = [(i, lang, text) for i, (lang, text) in enumerate(
+        [("aa", plain)] * 700 + [("bb", plain)] * 30 + [("cc", marked)] * 8 + [("aa", marked), ("bb", marked)] * 20)]
+    labels = [(i, 1) for i in range(738)] + [(i, 0) for i in range(738, 748)]
+    rows = judge_quality(spark.createDataFrame(docs, "doc_id long, lang string, text string"),
+                         spark.createDataFrame(labels, "doc_id long, quality int"), rate=0.05).collect()
+    assert {r.doc_id for r in rows if not r.kept} == set(range(738, 778))
+
+
 @pytest.mark.parametrize("job", [
     jobs.group_near_duplicates, jobs.predict_languages, jobs.count_document_tokens, jobs.report_contamination, jobs.shard_documents,
     jobs.judge_document_quality, jobs.pack_sequences, jobs.scan_secrets, jobs.filter_page_urls, jobs.store_token_ids,
