@@ -25,16 +25,16 @@ UNDETERMINED = "und"
 def labelled_sample(labelled: DataFrame) -> dict[str, str]:
     """Up to ``SAMPLE_CHARS`` characters of text for every value of ``lang``.
 
-    The documents with the smallest hashes of their text are taken, so the sample
-    doesn't depend on the order of rows. Rows without text or lang are ignored.
+    The texts with the smallest hashes are taken, so the sample doesn't depend on
+    the order of rows; copies count as one text. Rows without text or lang are ignored.
     """
-    usable = labelled.where("text is not null and lang is not null").select("lang", "text")
+    usable = labelled.where("text is not null and lang is not null").select("lang", F.xxhash64("text").alias("rank"), "text")
     order = Window.partitionBy("lang").orderBy("rank")
-    ranked = usable.select("lang", F.xxhash64("text").alias("rank"),
-                           F.substring("text", 1, SAMPLE_DOC_CHARS).alias("part"))
-    chosen = ranked.withColumn("n", F.row_number().over(order)).where(F.col("n") <= SAMPLE_DOCS)
+    first = usable.select("lang", "rank").distinct().withColumn("n", F.row_number().over(order)).where(F.col("n") <= SAMPLE_DOCS)
+    chosen = (usable.join(F.broadcast(first), ["lang", "rank"])
+              .groupBy("lang", "rank").agg(F.min(F.substring("text", 1, SAMPLE_DOC_CHARS)).alias("part")))
     sample: dict[str, str] = {}
-    for row in chosen.orderBy("lang", "n").collect():
+    for row in chosen.orderBy("lang", "rank").collect():
         sample[row.lang] = (sample.get(row.lang, "") + " " + row.part)[:SAMPLE_CHARS]
     return sample
 

@@ -12,7 +12,7 @@ import pytest
 import corpus_pipeline
 from helixframe.llm import decontamination, jobs, near_dedup
 from helixframe.llm.components import connected_components
-from helixframe.llm.language_id import SuffixAutomaton
+from helixframe.llm.language_id import SAMPLE_DOCS, SuffixAutomaton, labelled_sample
 from helixframe.llm.packing import choose_cuts
 from helixframe.llm.quality_rules import judge_quality, surely_rare
 from helixframe.llm.sharding import communication_matrix, draw_hypergeometric
@@ -129,6 +129,14 @@ def test_quality_cutoffs_reach_small_strata(spark):
     assert {r.doc_id for r in rows if not r.kept} == set(range(738, 778))
 
 
+def test_copies_do_not_fill_the_language_sample(spark):
+    """Made-up texts, each stored more often than the sample has places."""
+    texts = [f"text {word}" for word in ("one", "two", "three", "four", "five")]
+    labelled = spark.createDataFrame([("aa", t) for t in texts for _ in range(SAMPLE_DOCS + 5)], "lang string, text string")
+    sample = labelled_sample(labelled)["aa"]
+    assert [sample.count(t) for t in texts] == [1] * 5
+
+
 @pytest.mark.parametrize("job", [
     jobs.group_near_duplicates, jobs.predict_languages, jobs.count_document_tokens, jobs.report_contamination, jobs.shard_documents,
     jobs.judge_document_quality, jobs.pack_sequences, jobs.scan_secrets, jobs.filter_page_urls, jobs.store_token_ids,
