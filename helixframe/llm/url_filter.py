@@ -48,10 +48,11 @@ def _tokens() -> Column:
 
 
 def _shortest(mined: DataFrame) -> DataFrame:
-    """``mined`` without rules that only add a token to another rule's."""
+    """``mined`` without rules that only add a token to another rule's and aren't surer."""
     shorter = F.transform("antecedent", lambda t: F.array_sort(F.array_remove("antecedent", t)))
-    longer = (mined.select("antecedent", "consequent", F.explode(shorter).alias("part"))
-              .join(mined.select(F.col("antecedent").alias("part"), "consequent"), ["part", "consequent"]))
+    longer = (mined.select("antecedent", "consequent", "confidence", F.explode(shorter).alias("part"))
+              .join(mined.select(F.col("antecedent").alias("part"), "consequent", F.col("confidence").alias("sure")), ["part", "consequent"])
+              .where("sure >= confidence"))
     return mined.join(longer, ["antecedent", "consequent"], "left_anti")
 
 

@@ -17,7 +17,7 @@ from helixframe.llm.packing import choose_cuts
 from helixframe.llm.quality_rules import judge_quality, surely_rare
 from helixframe.llm.sharding import communication_matrix, draw_hypergeometric
 from helixframe.llm.simple8b import decode, encode
-from helixframe.llm.url_filter import judge_urls
+from helixframe.llm.url_filter import _matched, _shortest, judge_urls
 
 
 def test_components_of_chains_stars_and_loops(spark):
@@ -137,6 +137,15 @@ def test_copies_do_not_fill_the_language_sample(spark):
     assert [sample.count(t) for t in texts] == [1] * 5
 
 
+def test_surer_rules_outlive_shorter_ones(spark):
+    rules = [(["a"], ["verdict=block"], 0.95, 0.1), (["a", "b"], ["verdict=block"], 1.0, 0.1),
+             (["c"], ["verdict=allow"], 0.97, 0.1), (["c", "d"], ["verdict=allow"], 0.97, 0.1)]
+    mined = _shortest(spark.createDataFrame(rules, "antecedent array<string>, consequent array<string>, confidence double, support double"))
+    assert sorted(r.antecedent for r in mined.collect()) == [["a"], ["a", "b"], ["c"]]
+    urls = spark.createDataFrame([(["a", "b", "c"],), (["a", "c"],)], "tokens array<string>")
+    assert {len(r.tokens): r.mined for r in _matched(urls, mined).collect()} == {3: "block", 2: "allow"}
+
+
 @pytest.mark.parametrize("job", [
     jobs.group_near_duplicates, jobs.predict_languages, jobs.count_document_tokens, jobs.report_contamination, jobs.shard_documents,
     jobs.judge_document_quality, jobs.pack_sequences, jobs.scan_secrets, jobs.filter_page_urls, jobs.store_token_ids,
