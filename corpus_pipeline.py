@@ -11,7 +11,7 @@ from helixframe.llm.language_id import UNDETERMINED, identify_languages
 from helixframe.llm.near_dedup import near_duplicates
 from helixframe.llm.packing import pack_documents
 from helixframe.llm.secret_scan import find_secrets, mask_live_secrets
-from helixframe.session import job_folder
+from helixframe.session import job_folder, materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -21,12 +21,22 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate group, and one row of repeated ones."""
-    dropped = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    kept = docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
-    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    once = kept.join(repeated, "doc_id", "left_anti")
-    return once.unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates()).select(*docs.columns)
+    """Keep one row of each near-duplicate group, that of the smallest doc_id, and one of repeated blank rows.
+
+    Rows are told apart by a key of their own, as a doc_id may be missing or have several texts.
+    """
+    blank = ~F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    path = job_folder(spark, "keyed-rows")
+    (docs.where(~blank).unionByName(docs.where(blank).dropDuplicates())
+     .withColumn("row_key", F.monotonically_increasing_id()).write.parquet(path))
+    rows = spark.read.parquet(path)
+    found = near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text")).where("not kept")
+    copies = materialize(found.select(F.col("doc_id").alias("row_key"), "component_id"))
+    members = copies.unionByName(copies.select(F.col("component_id").alias("row_key"), "component_id").distinct())
+    smallest = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")).alias("first")
+    first = members.join(rows.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(smallest).select("first.row_key")
+    dropped = members.join(first, "row_key", "left_anti").select("row_key")
+    return rows.join(dropped, "row_key", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

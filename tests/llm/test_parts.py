@@ -146,6 +146,14 @@ def test_surer_rules_outlive_shorter_ones(spark):
     assert {len(r.tokens): r.mined for r in _matched(urls, mined).collect()} == {3: "block", 2: "allow"}
 
 
+def test_rows_that_share_an_id_are_judged_by_their_own_text(spark):
+    """Made-up documents: one id with a copied and a unique text, copies without an id, and a repeated blank row."""
+    first, second, third = (" ".join(f"{name}{i}" for i in range(60)) for name in ("one", "two", "three"))
+    rows = [(1, first), (1, second), (0, first), (None, third), (None, third), (2, " "), (2, " ")]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert Counter(map(tuple, kept.collect())) == Counter([(0, first), (1, second), (None, third), (2, " ")])
+
+
 @pytest.mark.parametrize("job", [
     jobs.group_near_duplicates, jobs.predict_languages, jobs.count_document_tokens, jobs.report_contamination, jobs.shard_documents,
     jobs.judge_document_quality, jobs.pack_sequences, jobs.scan_secrets, jobs.filter_page_urls, jobs.store_token_ids,
