@@ -3,22 +3,26 @@ row per document or page. Tokenizer files are looked up in ``TOKENIZER_DIR``."""
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helixframe.llm.decontamination import find_benchmark_passages
+from helixframe.llm.hard_negatives import mine_hard_negatives
 from helixframe.llm.language_id import identify_languages
 from helixframe.llm.near_dedup import near_duplicates
 from helixframe.llm.packing import pack_documents
+from helixframe.llm.quality_classifier import score_quality
 from helixframe.llm.quality_rules import judge_quality
 from helixframe.llm.secret_scan import BASE, find_secrets
 from helixframe.llm.sharding import shuffle_into_shards
 from helixframe.llm.token_counts import count_tokens
 from helixframe.llm.token_files import read_token_files, write_token_files
 from helixframe.llm.url_filter import judge_urls
-from helixframe.session import job_folder
+from helixframe.llm.vector_codes import compress_vectors
+from helixframe.session import job_folder, materialize
 
 #: Rules for page URLs that are settled by hand.
 URL_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"),
@@ -107,3 +111,33 @@ def store_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     path = job_folder(spark, "token-files")
     write_token_files(read(spark, folder, "documents"), tokenizer("word_bpe_49k.json"), path)
     return read_token_files(spark, path)
+
+
+#: Labels of which each one's total may be broadcast, at some 20 bytes each.
+BROADCAST_LABELS = 500_000
+
+
+def encode_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as 16 bytes, with the error of its code and of its label's codes."""
+    codes, books = compress_vectors(read(spark, folder, "embeddings"))
+    codes = materialize(codes)
+    totals = materialize(codes.groupBy(F.col("label").alias("of")).agg(F.try_sum("error").alias("label_error")))
+    small = totals.count() <= BROADCAST_LABELS
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return (codes.join(F.broadcast(totals) if small else totals, F.col("label").eqNullSafe(F.col("of")))
+            .select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")))
+
+
+def mine_embedding_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every fiftieth embedding; every seventh has a wrong label, as
+    labels of real data do."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return mine_hard_negatives(read(spark, folder, "embeddings").withColumn("label", label), F.col("vec_id") % 50 == 0)
+
+
+def score_document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is of good quality, learnt from four fifths of the labelled ones."""
+    held = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5 == 0
+    docs = read(spark, folder, "documents").withColumn("held_out", held)
+    labels = read(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
+    return score_quality(docs, docs.where("not held_out").join(labels, "doc_id"), keep=["doc_id", "held_out"])

@@ -5,7 +5,6 @@ from __future__ import annotations
 import zlib
 from collections import deque
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from helixframe.llm.remembering import kept_by_worker
 from helixframe.llm.tokenizing import WordIds
 from helixframe.session import ship_package
 
@@ -94,7 +94,6 @@ class Packer:
         self.size = sum(len(x[2]) for x in self.held)
 
 
-@lru_cache(maxsize=1)
 def _encoder(data: str) -> tuple[WordIds, np.ndarray]:
     """The tokenizer, and which of its ids end a sentence."""
     ids = WordIds(data)
@@ -129,7 +128,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = 2048, end
         data = f.read()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of, sentence_ends = _encoder(data)
+        ids_of, sentence_ends = kept_by_worker(_encoder, data)
         packer = Packer(length, np.append(sentence_ends, np.zeros(end_id + 1, bool)),
                         TaskContext.get().partitionId() << 32)
         kind = None

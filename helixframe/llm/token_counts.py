@@ -2,21 +2,14 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from helixframe.llm.mapping import map_texts
+from helixframe.llm.remembering import kept_by_worker
 from helixframe.llm.tokenizing import TokenCounts
 
 
-#: Kept by a worker from task to task, with the words it has learnt.
-@lru_cache(maxsize=1)
-def _counter(data: str) -> TokenCounts:
-    return TokenCounts(data)
-
-
 def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 1024, keep: list[str] | None = None) -> DataFrame:
     """Add n_bytes (UTF-8), n_tokens and over_limit (n_tokens > ``limit``) to ``docs``.
 
@@ -30,7 +23,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 1024, keep:
         data = f.read()
 
     def count(texts: list[bytes]) -> list[pa.Array]:
-        tokens = [*map(_counter(data), texts)]
+        tokens = [*map(kept_by_worker(TokenCounts, data), texts)]
         return [pa.array(map(len, texts), pa.int64()), pa.array(tokens, pa.int64()),
                 pa.array([n > limit for n in tokens], pa.bool_())]
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from helixframe.llm.remembering import kept_by_worker
 from helixframe.llm.simple8b import decode, encode
 from helixframe.llm.tokenizing import WordIds
 from helixframe.session import ship_package
@@ -25,11 +25,6 @@ BLOCKS = ("part int, block int, ids_before long, doc_ids array<long>, lengths ar
           "words binary, escaped binary")
 
 
-@lru_cache(maxsize=1)
-def _encoder(data: str) -> WordIds:
-    return WordIds(data)
-
-
 def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: int = 1) -> None:
     """Tokenize ``docs`` (doc_id, text) and write their ids to the new folder ``path``.
 
@@ -45,7 +40,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
         data = f.read()
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of, part = _encoder(data), TaskContext.get().partitionId()
+        ids_of, part = kept_by_worker(WordIds, data), TaskContext.get().partitionId()
         held, size, block, before = [], 0, 0, 0
 
         def row() -> pa.RecordBatch:

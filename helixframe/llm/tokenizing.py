@@ -10,9 +10,7 @@ from array import array
 import numpy as np
 import regex
 
-#: Distinct words after which a worker starts a new set of remembered ones. The last
-#: set is kept beside it, so that frequent words are never forgotten.
-REMEMBERED = 800_000
+from helixframe.llm.remembering import WordMemory
 
 #: How byte-level tokenizers split a text when their file states no pattern.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -26,7 +24,7 @@ def _byte_letters() -> str:
     return "".join(chr(b if b in printable else next(others)) for b in range(256))
 
 
-class WordTokens(dict):
+class WordTokens(WordMemory):
     """A word's token ids by word, filled on first use by a tokenizer of the
     tokenizers library, whose results it equals.
 
@@ -39,11 +37,10 @@ class WordTokens(dict):
 
     def __init__(self, data: str, keep=lambda ids: ids):
         """``data``: the tokenizer's JSON text; ``keep``: what to remember of the ids."""
-        super().__init__()
-        self.last: dict = {}
+        super().__init__(lambda word: keep(self._encode(word.decode())))
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use all cores
         from tokenizers import Tokenizer
-        self.tokenizer, self.keep = Tokenizer.from_str(data), keep
+        self.tokenizer = Tokenizer.from_str(data)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.model, stated = self.tokenizer.model, json.loads(data)
@@ -56,16 +53,6 @@ class WordTokens(dict):
         self.pieces = regex.compile(pattern).findall if known else None
         self.letters = _byte_letters()
 
-    def __missing__(self, word: bytes):
-        held = self.last.get(word)
-        if held is None:
-            held = self.keep(self._encode(word.decode()))
-        if len(self) >= REMEMBERED:
-            self.last = dict(self)
-            self.clear()
-        self[word] = held
-        return held
-
     def _encode(self, text: str) -> list[int]:
         if self.pieces and text.isascii() and text.isprintable() and "<" not in text:  # bytes stand for themselves
             pieces = self.pieces(text.lower() if self.lower else text)
