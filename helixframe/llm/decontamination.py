@@ -16,8 +16,6 @@ from helixframe.session import materialize
 #: Bytes of benchmark text that tasks hold in memory at once. A larger benchmark
 #: is matched in parts, one after the other.
 PART_BYTES = 20_000_000
-#: Stands between benchmark items; between documents stands another value.
-_ITEM_BORDER = np.uint64(1)
 
 
 def _winnowed(hashes: np.ndarray, window: int) -> np.ndarray:
@@ -34,87 +32,88 @@ def _winnowed(hashes: np.ndarray, window: int) -> np.ndarray:
     return np.flatnonzero(chosen)
 
 
+class _Windows:
+    """Distinct runs of words by their hashes, with the distinct items that hold each."""
+
+    def __init__(self, hashes: np.ndarray, items: np.ndarray):
+        order = np.lexsort((items, hashes))
+        hashes, items = hashes[order], items[order]
+        new = np.append(True, (hashes[1:] != hashes[:-1]) | (items[1:] != items[:-1]))[:len(hashes)]
+        self.items, hashes = items[new], hashes[new]
+        self.hashes, first = np.unique(hashes, return_index=True)
+        self.first = np.append(first, len(hashes))
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of ``hashes`` are known, and their numbers."""
+        at = np.searchsorted(self.hashes, hashes)
+        known = np.flatnonzero(np.append(self.hashes, np.uint64(0))[at] == hashes) if len(self.hashes) else np.empty(0, int)
+        known = known[at[known] < len(self.hashes)]
+        return known, at[known]
+
+    def holders(self, docs: np.ndarray, windows: np.ndarray) -> np.ndarray:
+        """Distinct (document, item) pairs of documents and the windows in them."""
+        docs, windows = np.unique(np.stack([docs, windows]), axis=1)
+        count = self.first[windows + 1] - self.first[windows]
+        place = np.arange(count.sum()) + np.repeat(self.first[windows] - np.cumsum(count) + count, count)
+        return np.unique(np.stack([np.repeat(docs, count), self.items[place]]), axis=1)
+
+
 class PassageIndex:
     """Fingerprints of a bounded set of benchmark items.
 
     Of the k-word hashes, the minimum of every window is kept, so that any
-    ``span`` shared words hold a fingerprint that both sides keep.
+    ``span`` shared words hold a fingerprint that both sides keep. Around a shared
+    fingerprint, whole windows are looked up. Each place of a document is looked up by
+    itself, however often its words repeat there or in the items.
     """
 
     def __init__(self, items: dict[bytes, list[str]], span: int):
         self.span, self.k = span, (span + 1) // 2
         self.names = list(items.values())
         words, starts, ends = word_hashes(list(items), PLAIN_WORDS)
-        words[ends[:-1]] = _ITEM_BORDER
-        pad = np.full(span, _ITEM_BORDER)
-        self.words = np.concatenate([pad, words, pad])
-        self.owner = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(words) + 2 * span)))
-        self.owner = np.concatenate([np.zeros(span, np.int64), self.owner])[:len(self.words)]
-        grams = run_hashes(self.words, self.k)
-        places = _winnowed(grams, span - self.k + 1)
-        order = np.argsort(grams[places], kind="stable")
-        self.places, self.keys = places[order], grams[places][order]
-        #: Items with fewer words count as one passage, by their number of words.
-        self.short: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        grams = run_hashes(words, self.k)
+        self.keys = np.unique(grams[_winnowed(grams, span - self.k + 1)])
+        #: By number of words. Items with fewer than ``span`` count as one passage.
+        self.windows: dict[int, _Windows] = {}
         lengths = ends - starts
-        for n in np.unique(lengths[(lengths > 0) & (lengths < span)]).tolist():
-            own = np.flatnonzero(lengths == n)
-            keys = run_hashes(words, n)[starts[own]]
-            self.short[n] = keys[np.argsort(keys)], own[np.argsort(keys)]
-
-    @staticmethod
-    def _equal(keys: np.ndarray, values: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Places in ``values`` and in the sorted ``keys`` that hold the same, for all
-        such pairs, in runs of bounded length."""
-        left, right = (np.searchsorted(keys, values, side) for side in ("left", "right"))
-        known = np.flatnonzero(right > left)
-        left, count = left[known], (right - left)[known]
-        edges, first = np.append(0, np.cumsum(count)), 0
-        while first < len(known):
-            last = max(first + 1, int(np.searchsorted(edges, edges[first] + 1_000_000, "right")) - 1)
-            n = count[first:last]
-            yield (np.repeat(known[first:last], n),
-                   np.repeat(left[first:last] - edges[first:last], n) + np.arange(edges[first], edges[last]))
-            first = last
-
-    def _long_hits(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Shared runs of at least ``span`` words: start, end, item. ``words`` is padded."""
+        for n in np.unique(np.minimum(lengths[lengths > 0], span)).tolist():
+            own = np.flatnonzero(lengths >= span if n == span else lengths == n)
+            count = lengths[own] - n + 1
+            places = np.arange(count.sum()) + np.repeat(starts[own] - np.cumsum(count) + count, count)
+            self.windows[n] = _Windows(run_hashes(words, n)[places], np.repeat(own, count))
+
+    def _near_fingerprints(self, words: np.ndarray) -> np.ndarray:
+        """Where the windows begin that hold a fingerprint of an item."""
         grams = run_hashes(words, self.k)
         places = _winnowed(grams, self.span - self.k + 1)
-        for place, key in self._equal(self.keys, grams[places]):
-            here, there = places[place], self.places[key]
-            start, end = here.copy(), here + self.k
-            for side, edge, step in ((start, -1, -1), (end, self.k, 1)):
-                same = np.ones(len(here), bool)
-                for i in range(self.span - self.k):
-                    same &= words[here + edge + step * i] == self.words[there + edge + step * i]
-                    side += step * same
-            whole = end - start >= self.span
-            yield start[whole], end[whole], self.owner[there[whole]]
-
-    def _short_hits(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        for n, (keys, own) in self.short.items():
-            for start, key in self._equal(keys, run_hashes(words, n)):
-                yield start, start + n, own[key]
+        if not len(self.keys) or not len(places):
+            return np.empty(0, int)
+        at = np.minimum(np.searchsorted(self.keys, grams[places]), len(self.keys) - 1)
+        places = places[self.keys[at] == grams[places]]
+        near = np.zeros(len(words) + self.span, bool)
+        for i in range(self.span - self.k + 1):
+            near[np.maximum(places - i, 0)] = True
+        return np.flatnonzero(near[:max(0, len(words) - self.span + 1)])
 
     def match(self, texts: list[bytes]) -> tuple[np.ndarray, list[np.ndarray], list[list[str]]]:
         """For each text: number of words, places of words in shared passages, and
         the names of the items they come from, sorted."""
         words, starts, ends = word_hashes(texts, PLAIN_WORDS)
-        pad = np.zeros(self.span, np.uint64)
-        padded = np.concatenate([pad, words, pad])
-        change, found = np.zeros(len(padded) + 1, np.int64), []
-        for hits in (self._long_hits(padded), self._short_hits(padded)):
-            for start, end, item in hits:
-                np.add.at(change, start, 1)
-                np.add.at(change, end, -1)
-                doc = np.searchsorted(starts + self.span, start, "right") - 1
-                found.append(np.unique(np.stack([doc, item]), axis=1))
-        covered = np.cumsum(change)[self.span:self.span + len(words)] > 0
-        names: list[set[str]] = [set() for _ in texts]
-        for doc, item in np.concatenate(found, axis=1).T.tolist() if found else []:
-            names[doc].update(self.names[item])
-        hit = np.flatnonzero(covered)
+        change, names = np.zeros(len(words) + 1, np.int64), [set() for _ in texts]
+        for n, windows in self.windows.items():
+            if n == self.span:
+                places = self._near_fingerprints(words)
+                hashes = run_hashes(words[places[:, None] + np.arange(n)].ravel(), n)[::n]
+            else:
+                hashes = run_hashes(words, n)
+                places = np.arange(len(hashes))
+            known, window = windows.find(hashes)
+            start = places[known]
+            change[start] += 1  # places are distinct
+            change[start + n] -= 1
+            for doc, item in windows.holders(np.searchsorted(starts, start, "right") - 1, window).T.tolist():
+                names[doc].update(self.names[item])
+        hit = np.flatnonzero(np.cumsum(change)[:len(words)] > 0)
         cuts = np.searchsorted(hit, np.append(starts, len(words) + 1))
         places = [hit[a:b] - start for a, b, start in zip(cuts[:-1], cuts[1:], starts)]
         return ends - starts, places, [sorted(x) for x in names]

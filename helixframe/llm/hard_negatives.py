@@ -13,8 +13,8 @@ from helixframe.llm.vectors import stacked, whole_vectors
 from helixframe.session import materialize
 
 #: Vectors and anchors that meet in one task, at most; and into how many ranges of
-#: length the vectors are dealt.
-BLOCK, RANGES = 32_768, 64
+#: length the vectors are dealt, at most.
+BLOCK, RANGES = 16_384, 64
 #: Coordinates of an anchor whose feasible ranges are looked up.
 FOCUS = 3
 #: Rows that set the first threshold of a search for the best.
@@ -134,7 +134,8 @@ class _Dealt:
     """Vectors dealt into blocks of similar length, where groups of anchors visit them."""
 
     def __init__(self, vectors: DataFrame, anchors: int):
-        edges = sorted(set(vectors.approxQuantile("size", [i / RANGES for i in range(1, RANGES)], 0.001))) if vectors.count() > BLOCK else []
+        n = min(RANGES, -(-vectors.count() // BLOCK))
+        edges = sorted(set(vectors.approxQuantile("size", [i / n for i in range(1, n)], 0.001))) if n > 1 else []
         reach = sum((F.when(F.col("size") > edge, 1).otherwise(0) for edge in edges), F.lit(0))
         ranged = vectors.withColumn("reach", reach)
         self.ranges = {r.reach: (-(-r.n // BLOCK), r.longest)

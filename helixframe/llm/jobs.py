@@ -20,7 +20,7 @@ from helixframe.llm.secret_scan import BASE, find_secrets
 from helixframe.llm.sharding import shuffle_into_shards
 from helixframe.llm.token_counts import count_tokens
 from helixframe.llm.token_files import read_token_files, write_token_files
-from helixframe.llm.url_filter import judge_urls
+from helixframe.llm.url_filter import judge_urls, poor_page
 from helixframe.llm.vector_codes import compress_vectors
 from helixframe.session import job_folder, materialize
 
@@ -88,7 +88,8 @@ def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """Places of credentials in every document, by kind."""
+    """Places of credentials in every document, by kind, and how many of them look live or
+    are copied examples, as several sources show them."""
     found = find_secrets(read(spark, folder, "documents"), keep=["doc_id"])
 
     def places(secrets: Column) -> Column:
@@ -98,12 +99,16 @@ def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
     kinds = F.transform("secrets", lambda s: s["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in BASE]
     return found.select("doc_id", *counts, F.sha2(places(base).cast("binary"), 256).alias("base_sha256"),
-                        places(F.col("secrets")).alias("spans"))
+                        places(F.col("secrets")).alias("spans"),
+                        F.size(F.filter("secrets", lambda s: s["live"])).cast("long").alias("n_live"),
+                        F.size(F.filter("secrets", lambda s: ~s["live"])).cast("long").alias("n_copied"),
+                        F.transform("secrets", lambda s: s["owners"]).alias("owners"))
 
 
 def filter_page_urls(spark: SparkSession, folder: str) -> DataFrame:
-    """Which pages to keep by their URLs."""
-    return judge_urls(read(spark, folder, "pages"), URL_RULES)
+    """Which pages to keep by their URLs: by hand-made rules, or by rules mined from what
+    pages with such URLs hold."""
+    return judge_urls(read(spark, folder, "pages"), URL_RULES, poor_page(F.col("html")))
 
 
 def store_token_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,4 +145,4 @@ def score_document_quality(spark: SparkSession, folder: str) -> DataFrame:
     held = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5 == 0
     docs = read(spark, folder, "documents").withColumn("held_out", held)
     labels = read(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
-    return score_quality(docs, docs.where("not held_out").join(labels, "doc_id"), keep=["doc_id", "held_out"])
+    return score_quality(docs, docs.where("not held_out"), labels, keep=["doc_id", "held_out"])

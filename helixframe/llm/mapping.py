@@ -26,13 +26,14 @@ def map_texts(docs: DataFrame, make: Callable[[list[bytes]], list[pa.Array]], re
     added = StructType.fromDDL(results)
     names = [c for c in keep or docs.columns if c not in added.names]
     schema = StructType([docs.schema[c] for c in names] + added.fields)
+    others = [c for c in names if c != "text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept = batch.columns[:-1]
-            for first, texts in blocks(batch.column(len(kept)).to_pylist()):
+            held = dict(zip(others, batch.columns)) | {"text": batch.column(len(others)).view(pa.string())}
+            for first, texts in blocks(batch.column(len(others)).to_pylist()):
                 yield pa.RecordBatch.from_arrays(
-                    [c.slice(first, len(texts)) for c in kept] + make(texts), schema.names)
+                    [held[c].slice(first, len(texts)) for c in names] + make(texts), schema.names)
 
-    held = docs.select(*[F.col(f"`{c}`") for c in names], F.col("text").cast("binary").alias("text as utf-8"))
-    return held.mapInArrow(run, schema)
+    sent = docs.select(*[F.col(f"`{c}`") for c in others], F.col("text").cast("binary").alias("text as utf-8"))
+    return sent.mapInArrow(run, schema)

@@ -77,25 +77,28 @@ def learn_weights(examples: list[tuple[np.ndarray, int]], passes: int = PASSES)
     return weights(z, squares).astype(np.float32)
 
 
-def labelled_sample(labelled: DataFrame, size: int = SAMPLE_DOCS) -> DataFrame:
-    """Rows (rank, text, label) of up to ``size`` different texts of ``labelled`` (text, label).
+def labelled_sample(docs: DataFrame, labels: DataFrame, size: int = SAMPLE_DOCS) -> DataFrame:
+    """Rows (rank, text, label) of up to ``size`` different texts of ``docs`` that ``labels`` covers.
 
     The texts with the smallest hashes are taken, so the choice doesn't depend on
-    the order of rows. Copies count as one text, with their largest label.
+    the order of rows. Copies count as one text, with their largest label. Only hashes
+    are joined to labels; the chosen texts are fetched afterwards.
     """
-    usable = labelled.where("text is not null and label is not null").select(F.xxhash64("text").alias("rank"), "text", "label")
-    first = usable.groupBy("rank").agg(F.max("label").alias("label")).orderBy("rank").limit(size)
-    return (usable.select("rank", "text").join(F.broadcast(first), "rank")
+    ranked = docs.where("text is not null").withColumn("rank", F.xxhash64("text"))
+    chosen = (ranked.select("doc_id", "rank").join(labels.where("label is not null").select("doc_id", "label"), "doc_id")
+              .groupBy("rank").agg(F.max("label").alias("label")).orderBy("rank").limit(size))
+    return (ranked.select("rank", "text").join(F.broadcast(chosen), "rank")
             .groupBy("rank").agg(F.min("text").alias("text"), F.max("label").alias("label")))
 
 
-def train_classifier(labelled: DataFrame, size: int = SAMPLE_DOCS) -> bytes:
-    """Weights learnt from a bounded sample of ``labelled`` (text, label 0 or 1), as 32-bit floats.
+def train_classifier(docs: DataFrame, labels: DataFrame, size: int = SAMPLE_DOCS) -> bytes:
+    """Weights learnt from a bounded sample of ``docs`` (doc_id, text) with a label of 0 or 1
+    in ``labels`` (doc_id, label), as 32-bit floats.
 
     One task learns from the sample, as each example builds on those before it; only
     the weights come back. Without any labelled text all weights are 0.
     """
-    ship_package(labelled.sparkSession)
+    ship_package(docs.sparkSession)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         features, examples = NgramFeatures(), []
@@ -104,24 +107,25 @@ def train_classifier(labelled: DataFrame, size: int = SAMPLE_DOCS) -> bytes:
         weights = learn_weights([(x, label.as_py()) for x, label in examples])
         yield pa.RecordBatch.from_arrays([pa.array([weights.tobytes()], pa.binary())], ["weights"])
 
-    sample = labelled_sample(labelled, size).select("rank", F.col("text").cast("binary").alias("text"), F.col("label").cast("int"))
+    sample = labelled_sample(docs, labels, size).select("rank", F.col("text").cast("binary").alias("text"), F.col("label").cast("int"))
     found = sample.repartition(1).sortWithinPartitions("rank").mapInArrow(learn, "weights binary").first()
     return found.weights if found else np.zeros((1 << FEATURE_BITS) + 1, np.float32).tobytes()
 
 
-def score_quality(docs: DataFrame, labelled: DataFrame, threshold: float = 0.3, keep: list[str] | None = None) -> DataFrame:
+def score_quality(docs: DataFrame, learn_from: DataFrame, labels: DataFrame, threshold: float = 0.3,
+                  keep: list[str] | None = None) -> DataFrame:
     """Add score and predicted to ``docs``: how likely label 1 is for each whole text,
     from 0 to 1, and 1 where that is at least ``threshold``, else 0.
 
-    The classifier learns from up to ``SAMPLE_DOCS`` different texts of ``labelled``
-    (text, label); more labelled rows don't change its cost. A text's score is a
+    The classifier learns from up to ``SAMPLE_DOCS`` different texts of ``learn_from``
+    (doc_id, text) that ``labels`` (doc_id, label) covers; more don't change its cost. A text's score is a
     sparse dot product over its words and word pairs, so a very long text takes time
     in proportion, and repeated rows score alike. Texts that are null, empty or blank
     get the score of the bias alone. An empty ``docs`` gives an empty result; without
     labels all scores are 0.5. ``keep`` names the columns of ``docs`` to return (all);
     one called like a result gives way to it.
     """
-    weights = docs.sparkSession.sparkContext.broadcast(train_classifier(labelled))
+    weights = docs.sparkSession.sparkContext.broadcast(train_classifier(learn_from, labels))
 
     def score(texts: list[bytes]) -> list[pa.Array]:
         weight, features = np.frombuffer(weights.value, np.float32), kept_by_worker(NgramFeatures)

@@ -1,4 +1,4 @@
-"""URL filtering by stated rules and by associations mined from what they decide."""
+"""URL filtering by stated rules and by associations mined from labelled URLs."""
 
 from __future__ import annotations
 
@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from helixframe.session import materialize
 
-#: Mined rules must hold for this share of all URLs that they match, labelled or not,
-#: and match this share of all labelled URLs.
-CONFIDENCE, SUPPORT = 0.95, 0.001
+#: Mined rules must hold for this share of all URLs that have their tokens, labelled or
+#: not, and be found in this share of all URLs, and in this many.
+CONFIDENCE, SUPPORT, LEAST_URLS = 0.95, 0.001, 20
 ALLOW, BLOCK = "allow", "block"
 _VERDICT = "verdict="
 
@@ -56,64 +56,59 @@ def _shortest(mined: DataFrame) -> DataFrame:
     return mined.join(longer, ["antecedent", "consequent"], "left_anti")
 
 
-def _matches(sets: DataFrame, mined: DataFrame) -> DataFrame:
-    """A row for every row of ``sets`` and mined rule whose tokens are all in its ``tokens``.
+def _matched(urls: DataFrame, mined: DataFrame, frequent: DataFrame) -> DataFrame:
+    """The surest mined rule (tokens and verdict) for every token set of ``urls`` that one matches.
 
-    An inverted index leads from tokens to rules. Rows of ``sets`` must be distinct.
+    An inverted index holds each rule once, under its rarest token by ``frequent``
+    (token, freq), so a token that most URLs have leads to few rules.
     """
-    rules = mined.withColumn("rule_id", F.xxhash64("antecedent", "consequent")).withColumn("size", F.size("antecedent"))
-    held = [c for c in rules.columns if c != "antecedent"]
-    return (sets.withColumn("token", F.explode("tokens")).join(rules.select(*held, F.explode("antecedent").alias("token")), "token")
-            .groupBy(*sets.columns, *held).agg(F.count("*").alias("found")).where("found = size"))
-
-
-def _confirmed(urls: DataFrame, mined: DataFrame, confidence: float) -> DataFrame:
-    """The rules of ``mined`` that hold for a share of ``confidence`` of all URLs they match.
-
-    An undecided URL speaks for no verdict. So tokens that are labelled in one corner
-    only, such as a domain in one language, don't decide on everything else that has them.
-    """
-    sets = urls.groupBy("tokens", "verdict").agg(F.count("*").alias("urls"))
-    agrees = F.col("consequent")[0] == F.concat(F.lit(_VERDICT), F.col("verdict"))
-    shares = (_matches(sets, mined.select("antecedent", "consequent")).groupBy("rule_id")
-              .agg((F.sum(F.when(agrees, F.col("urls")).otherwise(0)) / F.sum("urls")).alias("confidence")))
-    return (mined.drop("confidence").withColumn("rule_id", F.xxhash64("antecedent", "consequent"))
-            .join(shares.where(F.col("confidence") >= confidence), "rule_id").drop("rule_id"))
-
-
-def _matched(urls: DataFrame, mined: DataFrame) -> DataFrame:
-    """The verdict of the surest mined rule for every token set that one matches."""
-    surest = F.max(F.struct("confidence", "support", "size", F.col("consequent")[0].alias("verdict")))
-    return (_matches(urls.select("tokens").distinct(), mined).groupBy("tokens").agg(surest.alias("rule"))
-            .select("tokens", F.substr("rule.verdict", F.lit(len(_VERDICT) + 1)).alias("mined")))
-
-
-def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], key: str = "page_id",
+    indexed = (mined.withColumn("token", F.explode("antecedent")).join(frequent, "token")
+               .groupBy("antecedent", "consequent", "confidence", "support")
+               .agg(F.min(F.struct("freq", "token"))["token"].alias("token")))
+    surest = F.max(F.struct("confidence", "support", F.size("antecedent").alias("size"), "antecedent", F.col("consequent")[0].alias("verdict")))
+    return (urls.select("tokens").distinct().withColumn("token", F.explode("tokens")).join(indexed, "token")
+            .where(F.forall("antecedent", lambda t: F.array_contains("tokens", t)))
+            .groupBy("tokens").agg(surest.alias("rule"))
+            .select("tokens", F.col("rule.antecedent").alias("mined_rule"), F.substr("rule.verdict", F.lit(len(_VERDICT) + 1)).alias("mined")))
+
+
+def poor_page(html: Column) -> Column:
+    """Label pages by what they hold: "block" where paragraphs have fewer than ten words, or
+    signs in more than a fifth of them, else "allow"; null without ``html``."""
+    text = F.regexp_replace(F.array_join(F.regexp_extract_all(html, F.lit(r"(?s)<p>(.*?)</p>"), F.lit(1)), " "), "<[^>]*>|&(#x27|quot);", " ")
+    words = F.regexp_count(text, F.lit(r"\S+"))
+    marked = F.regexp_count(text, F.lit(r"[^\s#*$%&|<>!]*[#*$%&|<>!]\S*"))
+    return F.when(html.isNotNull(), F.when((words < 10) | (marked * 5 > words), BLOCK).otherwise(ALLOW))
+
+
+def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], label: Column | None = None, key: str = "page_id",
                confidence: float = CONFIDENCE, support: float = SUPPORT) -> DataFrame:
-    """Judge every ``url`` of ``pages``: ``key``, host, path, rule and verdict.
+    """Judge every ``url`` of ``pages``: ``key``, host, path, rule, verdict and mined_rule.
 
     ``rules`` is a short list of (host and path, "allow" or "block"), such as
     ("example.com/en/", "block"). A rule fits its host and all subdomains where
-    the path starts with the rule's; the longest decides. URLs so decided are the
-    labels from which frequent token combinations are mined, and combinations
-    that nearly always go with one verdict judge the others; of such combinations,
-    only those without superfluous tokens are used. "Nearly always" is a share of
-    all URLs with these tokens, undecided ones included. What none of them
-    matches is allowed.
-
-    A URL that is null or has no ``://`` has an empty host and path. Repeated rows
-    are judged alike. An empty table gives an empty result.
+    the path starts with the rule's; the longest decides. Where none does, ``label``, an
+    expression over ``pages``, says what a look at the page itself suggests. From URLs so
+    labelled, frequent token combinations are mined, and those that nearly always go
+    with one verdict judge the URLs without a stated rule; mined_rule shows the tokens
+    that decided. Of such combinations, only those without superfluous tokens are
+    used, and none that fewer than ``LEAST_URLS`` URLs have. What none matches is allowed.
+
+    A URL that is null or has no ``://`` has an empty host and path. A null label
+    speaks for neither verdict. Repeated rows are judged alike. An empty table gives an
+    empty result.
     """
     host, path = url_parts(F.col("url"))
-    urls = materialize(pages.select(F.col(key).alias("key"), host.alias("host"), path.alias("path"))
+    urls = materialize(pages.select(F.col(key).alias("key"), host.alias("host"), path.alias("path"),
+                                    (F.lit(None).cast("string") if label is None else label).alias("label"))
                        .withColumns({"rule": _stated(rules, 0), "verdict": _stated(rules, 1), "tokens": _tokens()}))
-    labelled = urls.where("verdict is not null").select(
-        F.array_append("tokens", F.concat(F.lit(_VERDICT), F.col("verdict"))).alias("items"))
-    open_urls = urls.where("verdict is null")
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(labelled)
+    verdict = F.coalesce("verdict", "label", F.lit("none"))
+    items = urls.select(F.array_append("tokens", F.concat(F.lit(_VERDICT), verdict)).alias("items"))
+    least = max(support, min(1.0, LEAST_URLS / max(urls.count(), 1)))
+    model = FPGrowth(itemsCol="items", minSupport=least, minConfidence=confidence).fit(items)
     mined = materialize(model.associationRules.select(F.array_sort("antecedent").alias("antecedent"), "consequent", "confidence", "support")
-                        .where(F.startswith(F.col("consequent")[0], F.lit(_VERDICT))))
-    mined = materialize(_confirmed(urls, mined, confidence))
-    return (urls.join(_matched(open_urls, _shortest(mined)), "tokens", "left")
-            .select(F.col("key").alias(key), "host", "path", "rule",
-                    F.coalesce("verdict", "mined", F.lit(ALLOW)).alias("verdict")))
+                        .where(F.col("consequent")[0].isin(_VERDICT + ALLOW, _VERDICT + BLOCK)))
+    frequent = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
+    return (urls.join(_matched(urls.where("verdict is null"), _shortest(mined), frequent), "tokens", "left")
+            .select(F.col("key").alias(key), "host", "path", "rule", F.coalesce("verdict", "mined", F.lit(ALLOW)).alias("verdict"),
+                    F.when(F.col("verdict").isNull(), F.col("mined_rule")).alias("mined_rule")))

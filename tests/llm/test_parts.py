@@ -10,14 +10,14 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from helixframe.llm import decontamination, jobs, near_dedup
+from helixframe.llm import decontamination, jobs, near_dedup, remembering
 from helixframe.llm.components import connected_components
-from helixframe.llm.language_id import SAMPLE_DOCS, SuffixAutomaton, labelled_sample
+from helixframe.llm.language_id import SAMPLE_DOCS, CrossParser, SuffixAutomaton, labelled_sample
 from helixframe.llm.packing import choose_cuts
 from helixframe.llm.quality_rules import judge_quality, surely_rare
 from helixframe.llm.sharding import communication_matrix, draw_hypergeometric
 from helixframe.llm.simple8b import decode, encode
-from helixframe.llm.url_filter import _matched, _shortest, judge_urls
+from helixframe.llm.url_filter import _matched, _shortest, judge_urls, poor_page
 
 
 def test_components_of_chains_stars_and_loops(spark):
@@ -103,7 +103,7 @@ def test_url_rules_and_mined_rules(spark):
     pages = [(i, u) for i, u in enumerate(urls)] + [(100 + i, f"http://s{i % 5}.net/es/{i}") for i in range(60)] \
         + [(200 + i, f"http://s{i % 5}.com/de/{i}") for i in range(60)] + [(300, "http://new.org/es/5"), (301, "http://new.org/de/5")]
     rows = {r.page_id: r for r in judge_urls(spark.createDataFrame(pages, "page_id long, url string"), jobs.URL_RULES).collect()}
-    assert [tuple(rows[i])[1:] for i in range(8)] == [
+    assert [tuple(rows[i])[1:5] for i in range(8)] == [
         ("", "", None, "allow"), ("", "", None, "allow"), ("", "", None, "allow"),
         ("www.example.com", "/en/x", "www.example.com/en/", "allow"), ("m.example.com", "/en/1", "example.com/en/", "block"),
         ("example.com", "", None, "allow"), ("xcom", "/", None, "allow"), ("a.net", "/es/1", "net/es/", "block")]
@@ -143,7 +143,73 @@ def test_surer_rules_outlive_shorter_ones(spark):
     mined = _shortest(spark.createDataFrame(rules, "antecedent array<string>, consequent array<string>, confidence double, support double"))
     assert sorted(r.antecedent for r in mined.collect()) == [["a"], ["a", "b"], ["c"]]
     urls = spark.createDataFrame([(["a", "b", "c"],), (["a", "c"],)], "tokens array<string>")
-    assert {len(r.tokens): r.mined for r in _matched(urls, mined).collect()} == {3: "block", 2: "allow"}
+    frequent = spark.createDataFrame([("a", 9), ("b", 5), ("c", 7)], "token string, freq long")
+    assert {len(r.tokens): r.mined for r in _matched(urls, mined, frequent).collect()} == {3: "block", 2: "allow"}
+
+
+def test_mined_url_rules_equal_brute_force(spark):
+    """Made-up pages: labels follow some hosts and paths closely, others not at all."""
+    rng = random.Random(6)
+    pages = []
+    for i in range(600):
+        host, path = rng.choice(["a.shop.net", "b.shop.net", "c.org", "d.org"]), rng.choice(["buy", "read", "see"])
+        bad = path == "buy" and host != "d.org" or host == "c.org" and rng.random() < 0.5
+        pages.append((i, f"http://{host}/{path}/{i}", "block" if bad else "allow" if i % 50 else None))
+    found = judge_urls(spark.createDataFrame(pages, "page_id long, url string, seen string"), [("d.org/see", "block")], jobs.F.col("seen"))
+    held = []
+    for i, url, label in pages:
+        host, path, _ = url[7:].split("/")
+        parts = host.split(".")
+        tokens = {"path=" + path, *("host=" + ".".join(parts[j:]) for j in range(len(parts)))}
+        held.append((i, tokens, "block" if (host, path) == ("d.org", "see") else label))
+    rules = {}
+    for some in {frozenset(c) for _, tokens, _ in held for n in range(1, 5) for c in combinations(sorted(tokens), n)}:
+        labels = [label for _, tokens, label in held if some <= tokens]
+        for verdict in ("allow", "block"):
+            if labels.count(verdict) >= 20 and labels.count(verdict) >= 0.95 * len(labels):
+                rules[some, verdict] = labels.count(verdict) / len(labels), labels.count(verdict) / len(held)
+    rules = {(some, verdict): x for (some, verdict), x in rules.items()
+             if not any(rules.get((some - {t}, verdict), (0,))[0] >= x[0] for t in some)}
+    decided = 0
+    for row in found.collect():
+        tokens = held[row.page_id][1]
+        best = max([(*x, len(some), sorted(some), verdict) for (some, verdict), x in rules.items() if some <= tokens], default=None)
+        if row.rule is None:
+            assert (row.mined_rule, row.verdict) == ((best[3], best[4]) if best else (None, "allow"))
+            decided += best is not None
+    assert 300 < decided < 600
+
+
+def test_pages_are_labelled_by_their_paragraphs(spark):
+    words = [f"word{i}" for i in range(30)]
+    pages = [None, "", f"<p>{' '.join(words)}</p>", f"<nav>{' '.join(words)}</nav><p>few words</p>",
+             f"<p>{' '.join(words[:15])}</p><p>{' '.join(w + '###' for w in words[15:])}</p>"]
+    rows = spark.createDataFrame(list(enumerate(pages)), "i int, html string").select(poor_page(jobs.F.col("html"))).collect()
+    assert [r[0] for r in rows] == [None, "block", "allow", "block", "block"]
+
+
+def test_repeated_words_of_documents_and_items_are_looked_up_once_each():
+    """Repeats in a text and in many items: as many places as words, not as pairs of them."""
+    items = {b"same " * 30_000: ["long"], **{b"same " * n + str(n).encode(): [str(n)] for n in range(1, 40)}, b"same": ["one"]}
+    n, places, names = decontamination.PassageIndex(items, 10).match([b"same " * 50_000, b"other same", b"", b"x " * 9])
+    assert n.tolist() == [50_000, 2, 0, 9] and [len(p) for p in places] == [50_000, 1, 0, 0]
+    assert names == [sorted(["long", "one", *map(str, range(10, 40))]), ["one"], [], []]
+
+
+def test_only_letters_make_a_language():
+    parser = CrossParser((("aa", "some words in one language"), ("bb", "quelques mots d'une autre")))
+    long = "some words in one language".replace(" ", "") * 9
+    names, _ = parser([t.encode() for t in ("½ ² ① 12 _", "", "some words", "quelques mots", long, long, "some")])
+    assert names == ["und", "und", "aa", "bb", "aa", "aa", "aa"]
+
+
+def test_remembered_words_stay_bounded(monkeypatch):
+    monkeypatch.setattr(remembering, "REMEMBERED_BYTES", 5_000)
+    asked = Counter()
+    memory = remembering.WordMemory(lambda word: asked.update([word]) or len(word))
+    for i in range(500):
+        assert memory[b"often"] == 5 and memory[str(i).encode()] == len(str(i)) and memory[b"long" * 50] == 200
+    assert asked[b"often"] == 1 and asked[b"long" * 50] == 500 and len(memory) + len(memory.last) < 90
 
 
 def test_rows_that_share_an_id_are_judged_by_their_own_text(spark):
@@ -157,9 +223,10 @@ def test_rows_that_share_an_id_are_judged_by_their_own_text(spark):
 @pytest.mark.parametrize("job", [
     jobs.group_near_duplicates, jobs.predict_languages, jobs.count_document_tokens, jobs.report_contamination, jobs.shard_documents,
     jobs.judge_document_quality, jobs.pack_sequences, jobs.scan_secrets, jobs.filter_page_urls, jobs.store_token_ids,
+    jobs.encode_embeddings, jobs.mine_embedding_negatives, jobs.score_document_quality,
     corpus_pipeline.run])
 def test_empty_tables_give_empty_results(spark, data_dir, tmp_path, job):
-    for table in ("documents", "benchmark", "labels", "pages"):
+    for table in ("documents", "benchmark", "labels", "pages", "embeddings"):
         spark.read.parquet(f"{data_dir}/sf0.001/{table}.parquet").limit(0).write.parquet(f"{tmp_path}/{table}.parquet")
     assert job(spark, str(tmp_path)).count() == 0
 
@@ -167,16 +234,18 @@ def test_empty_tables_give_empty_results(spark, data_dir, tmp_path, job):
 def test_pipeline_decides_on_every_document(spark, tmp_path):
     """Made-up documents: one of another script, a near copy, a leak and a credential."""
     base = " ".join(f"word{chr(97 + i % 26)}{chr(97 + i // 26)} is here" for i in range(60)) + "."
+    clashing = ["score", "lang_pred", "row_key", "n_words", "hit_words", "row", "spans", "base", "secrets", "a.b"]
     leak = " ".join(f"question {chr(97 + i)} asks" for i in range(9))
     docs = [(0, base), (1, base + " And more."), (2, "12345 67890"), (3, f"Some text before {leak} and after."), (4, None),
             (5, "The password = hunter2hunter2 was found in a file that nobody else has.")]
     spark.createDataFrame([(i, t, "en", "s", 0) for i, t in docs], "doc_id long, text string, lang string, source string, n_chars long") \
-        .write.parquet(f"{tmp_path}/documents.parquet")
+        .selectExpr("*", *[f"doc_id + 0.5 as `{name}`" for name in clashing]).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     kept, stored = {}, spark.read.parquet(f"{tmp_path}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES[:-1]:
         stored = stage(spark, stored, str(tmp_path))
-        assert stored.columns == ["doc_id", "text", "lang", "source", "n_chars"]
+        assert stored.columns == ["doc_id", "text", "lang", "source", "n_chars", *clashing]
+        assert all(set(r[5:]) == {r.doc_id + 0.5} for r in stored.collect())
         kept[name] = {r.doc_id: r.text for r in stored.collect()}
     assert [set(x) for x in kept.values()] == [{0, 1, 3, 5}, {0, 3, 5}, {0, 5}, {0, 5}]
     assert kept["secrets"] == {0: base, 5: "The [secret] was found in a file that nobody else has."}

@@ -15,10 +15,10 @@ def made_text(rng: random.Random, good: bool) -> str:
 def test_held_out_texts_get_the_right_label(spark):
     rng = random.Random(8)
     rows = [(i, made_text(rng, i % 4 > 0), int(i % 4 > 0)) for i in range(900)]
-    labelled = spark.createDataFrame([r for r in rows if r[0] % 3] + [(1, None, 1), (2, "x", None)], "doc_id long, text string, label int")
+    labelled = spark.createDataFrame([r for r in rows if r[0] % 3] + [(2001, None, 1), (2002, "x", None)], "doc_id long, text string, label int")
     odd = [(1000, None, 1), (1001, "", 1), (1002, " \n ", 1), (1003, made_text(rng, True) * 500, 1), (1004, "½ ### é", 0), (1004, "½ ### é", 0)]
     docs = spark.createDataFrame([r for r in rows if not r[0] % 3] + odd, "doc_id long, text string, score int").repartition(3)
-    found = score_quality(docs, labelled)
+    found = score_quality(docs, labelled.drop("label"), labelled.drop("text"))
     assert found.columns == ["doc_id", "text", "score", "predicted"]
     found = {r.doc_id: r for r in found.collect()}
     assert len(found) == 305 and all(0 <= r.score <= 1 and r.predicted == int(r.score >= 0.3) for r in found.values())
@@ -28,7 +28,7 @@ def test_held_out_texts_get_the_right_label(spark):
 
 
 def test_without_labels_or_documents(spark):
-    nothing = spark.createDataFrame([], "text string, label int")
+    nothing = spark.createDataFrame([], "doc_id long, text string, label int")
     docs = spark.createDataFrame([("some text",)], "text string")
-    assert [tuple(r) for r in score_quality(docs, nothing).collect()] == [("some text", 0.5, 1)]
-    assert score_quality(docs.limit(0), nothing).count() == 0
+    assert [tuple(r) for r in score_quality(docs, nothing, nothing).collect()] == [("some text", 0.5, 1)]
+    assert score_quality(docs.limit(0), nothing, nothing).count() == 0
