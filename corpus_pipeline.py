@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +16,19 @@ from helixframe.llm.secret_scan import find_secrets, mask_live_secrets
 from helixframe.session import job_folder, materialize
 
 
+def set_aside(docs: DataFrame, *used: str) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """``docs`` with all columns but ``used`` under names that clash with no operator's, and
+    a function that gives a result the columns of ``docs`` again."""
+    names = {c: f"column {i}" for i, c in enumerate(docs.columns) if c not in used}
+    return docs.withColumnsRenamed(names), lambda found: found.select(
+        *[F.col(names.get(c, c)).alias(c) for c in docs.columns])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set ``lang`` to the identified language and drop documents that have none."""
-    found = identify_languages(docs, docs.where(~held_out()))
-    return found.where(F.col("lang_pred") != UNDETERMINED).withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    held, restored = set_aside(docs, "text", "lang")
+    found = identify_languages(held, docs.where(~held_out()))
+    return restored(found.where(F.col("lang_pred") != UNDETERMINED).withColumn("lang", F.col("lang_pred")))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,9 +36,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Rows are told apart by a key of their own, as a doc_id may be missing or have several texts.
     """
+    held, restored = set_aside(docs, "doc_id", "text")
     blank = ~F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
     path = job_folder(spark, "keyed-rows")
-    (docs.where(~blank).unionByName(docs.where(blank).dropDuplicates())
+    (held.where(~blank).unionByName(held.where(blank).dropDuplicates())
      .withColumn("row_key", F.monotonically_increasing_id()).write.parquet(path))
     rows = spark.read.parquet(path)
     found = near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text")).where("not kept")
@@ -36,19 +48,20 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     smallest = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")).alias("first")
     first = members.join(rows.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(smallest).select("first.row_key")
     dropped = members.join(first, "row_key", "left_anti").select("row_key")
-    return rows.join(dropped, "row_key", "left_anti").select(*docs.columns)
+    return restored(rows.join(dropped, "row_key", "left_anti"))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that share a passage of ten words with a benchmark item."""
-    found = find_benchmark_passages(docs, read(spark, sf_dir, "benchmark"))
-    return found.where(F.size("hit_words") == 0).select(*docs.columns)
+    held, restored = set_aside(docs, "text")
+    return restored(find_benchmark_passages(held, read(spark, sf_dir, "benchmark")).where(F.size("hit_words") == 0))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace live-looking credentials in texts."""
-    found = find_secrets(docs).withColumn("text", mask_live_secrets(F.col("text"), F.col("secrets")))
-    return found.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    held, restored = set_aside(docs, "text", "source", "n_chars")
+    found = find_secrets(held).withColumn("text", mask_live_secrets(F.col("text"), F.col("secrets")))
+    return restored(found.withColumn("n_chars", F.length("text").cast("long")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
