@@ -16,6 +16,7 @@ from helixframe.functions import flags as FL
 from helixframe.functions.rows import distinct_rows
 from helixframe.operators import intervals as IV
 from helixframe.operators.bases import base_rows
+from helixframe.operators.prefix import running_sum
 from helixframe.operators.reads import calling_reads_condition
 from helixframe.sources import fasta
 from helixframe.sources.alignments import read_group_info
@@ -168,24 +169,9 @@ def depth_per_position(reads: DataFrame, fasta_lines: DataFrame | None = None,
     return rows.groupBy("sample", "contig", "pos").agg(F.count(F.lit(1)).cast("long").alias("depth"))
 
 
-def genome_base_counts(fasta_lines: DataFrame) -> DataFrame:
-    """Per contig: length, non-N bases, and G+C / A+C+G+T counts."""
-    ch = fasta.chunks(fasta_lines)
-    return ch.groupBy("contig").agg(
-        F.sum(F.length("chunk_bases")).cast("long").alias("contig_length"),
-        F.sum(F.length(F.regexp_replace("chunk_bases", "N", ""))).cast("long").alias("non_n"))
-
-
-def depth_histogram(depth: DataFrame, fasta_lines: DataFrame) -> DataFrame:
-    """Positions per depth value per sample, uncovered non-N positions as depth 0."""
-    hist = depth.groupBy("sample", "depth").agg(F.count(F.lit(1)).cast("long").alias("positions"))
-    total = genome_base_counts(fasta_lines).agg(F.sum("non_n").alias("non_n"))
-    covered = depth.groupBy("sample").agg(F.count(F.lit(1)).alias("covered"))
-    zeros = (covered.crossJoin(F.broadcast(total))
-             .select("sample", F.lit(0).cast("long").alias("depth"),
-                     (F.col("non_n") - F.col("covered")).cast("long").alias("positions"))
-             .filter(F.col("positions") > 0))
-    return hist.unionByName(zeros)
+def depth_histogram(runs: DataFrame) -> DataFrame:
+    """Positions per depth value per sample, N bases left out, from ``depth_runs``."""
+    return runs.where("state != 'ref_n'").groupBy("sample", "depth").agg(F.sum(F.col("end_pos") - F.col("start_pos")).alias("positions"))
 
 
 def deepest_positions(depth: DataFrame, k: int = 100) -> DataFrame:
@@ -280,47 +266,63 @@ def fragment_gc_content(fasta_lines: DataFrame, callable_reads: DataFrame, lengt
                     "n_bases_acgt", F.coalesce("n_reads", F.lit(0).cast("long")).alias("n_reads")))
 
 
-def callable_loci(depth: DataFrame, fasta_lines: DataFrame, min_callable: int = 4) -> DataFrame:
-    """Per sample, maximal runs of one state over the whole genome.
+def genome_n_runs(fasta_lines: DataFrame) -> DataFrame:
+    """Maximal runs of N bases: contig, start_pos, end_pos."""
+    pieces = fasta.chunks(fasta_lines).select("contig", "chunk_start", F.posexplode(
+        F.split("chunk_bases", "(?<=N)(?!N)|(?<!N)(?=N)")).alias("_i", "_piece")).withColumn("_len", F.length("_piece"))
+    w = Window.partitionBy("contig", "chunk_start").orderBy("_i").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.col("chunk_start") + F.coalesce(F.sum("_len").over(w), F.lit(0))
+    runs = pieces.select("contig", start.alias("start_pos"), (start + F.col("_len")).alias("end_pos"), "_piece")
+    return IV.merge_intervals(runs.filter(F.col("_piece").startswith("N")), ["contig"], adjacent=True)
+
+
+def depth_runs(reads: DataFrame, fasta_lines: DataFrame, min_callable: int = 4) -> DataFrame:
+    """Per sample, maximal runs of one depth and calling state over the whole genome.
 
-    States: 'callable' (depth >= 4), 'low_coverage' (1..3), 'no_coverage'
-    (0) and 'ref_n' (N bases).  Covered positions and N positions become unit
-    spans merged per state (two-level merge); the gaps between all merged spans
-    of a sample and contig are the no-coverage runs.
+    Depth counts reads aligning a base or a deletion. A read adds one where such an
+    element of its CIGAR starts and takes it away where it ends, so work grows with
+    reads and not with bases; running sums turn the steps into depths. States are
+    'callable' (depth >= ``min_callable``), 'low_coverage', 'no_coverage' and 'ref_n'
+    (N bases). What lies outside the FASTA's contigs is ignored. ``reads`` of no sample
+    form the sample null.
     """
-    state = F.when(F.col("depth") >= min_callable, "callable").otherwise("low_coverage")
-    cov = depth.select("sample", "contig", state.alias("state"), F.col("pos").alias("start_pos"),
-                       (F.col("pos") + 1).alias("end_pos"))
-    runs = IV.merge_intervals(cov, ["sample", "contig", "state"], adjacent=True)
-    ch = fasta.chunks(fasta_lines)
-    n_runs = ch.select("contig", "chunk_start", F.posexplode(F.split("chunk_bases", "(?<=N)(?!N)|(?<!N)(?=N)"))
-                       .alias("_i", "_piece"))
-    n_runs = n_runs.withColumn("_len", F.length("_piece"))
-    w = Window.partitionBy("contig", "chunk_start").orderBy("_i").rowsBetween(Window.unboundedPreceding, -1)
-    n_runs = n_runs.withColumn("_off", F.coalesce(F.sum("_len").over(w), F.lit(0)))
-    n_runs = n_runs.filter(F.col("_piece").startswith("N")).select(
-        "contig", (F.col("chunk_start") + F.col("_off")).alias("start_pos"),
-        (F.col("chunk_start") + F.col("_off") + F.col("_len")).alias("end_pos"))
-    n_runs = IV.merge_intervals(n_runs, ["contig"], adjacent=True)
-    samples = depth.select("sample").distinct()
-    # Samples and N runs are both small; each sample's genome carries the N runs.
-    ref_n = samples.crossJoin(F.broadcast(n_runs)).withColumn("state", F.lit("ref_n"))
-    known = runs.unionByName(ref_n.select("sample", "contig", "state", "start_pos", "end_pos"))
-    blocks = IV.merge_intervals(known.select("sample", "contig", "start_pos", "end_pos"), ["sample", "contig"],
-                                adjacent=True)
-    lengths = contigs(fasta_lines).select("contig", "contig_length")
-    grid = samples.crossJoin(F.broadcast(lengths))
-    wb = Window.partitionBy("sample", "contig").orderBy("start_pos")
-    b = blocks.withColumn("_prev_end", F.lag("end_pos").over(wb))
-    gaps = b.select("sample", "contig", F.coalesce("_prev_end", F.lit(0)).alias("start_pos"),
-                    F.col("start_pos").alias("end_pos"))
-    last = blocks.groupBy("sample", "contig").agg(F.max("end_pos").alias("_last"))
-    tail = grid.join(last, (grid["contig"] == last["contig"]) & grid["sample"].eqNullSafe(last["sample"]), "left")
-    tail = tail.select(grid["sample"], grid["contig"], F.coalesce(last["_last"], F.lit(0)).alias("start_pos"),
-                       grid["contig_length"].alias("end_pos"))
-    none = gaps.unionByName(tail).filter(F.col("end_pos") > F.col("start_pos")).withColumn("state", F.lit("no_coverage"))
-    return known.unionByName(none.select("sample", "contig", "state", "start_pos", "end_pos")).select(
-        "sample", "contig", "start_pos", "end_pos", "state")
+    lengths = fasta.contigs(fasta_lines).select("contig", "contig_length")
+    # A text stands for each sample, as null can't be joined.
+    who = F.coalesce(F.concat(F.lit("="), "sample"), F.lit(""))
+    placed = C.with_elements(reads.select(who.alias("who"), "contig", "start_pos", "cigar"))
+    spans = placed.select("who", "contig", "start_pos", F.explode(F.filter("elems", lambda e: e["op"].isin(*DEPTH_OPS))).alias("e"))
+    start = F.col("start_pos") + F.col("e.ref_off")
+    edges = F.array(F.struct(start.alias("pos"), F.lit(1).alias("step")), F.struct((start + F.col("e.len")).alias("pos"), F.lit(-1).alias("step")))
+    steps = spans.select("who", "contig", F.inline(edges)).select("who", "contig", "pos", "step", F.lit(0).alias("n"))
+    steps = steps.groupBy("who", "contig", "pos").agg(F.sum("step").alias("step"), F.sum("n").alias("n"))
+
+    # Every sample has each contig's start and the edges of its N runs.
+    names = sorted(r.who for r in reads.select(who.alias("who")).distinct().collect())
+    edges = F.array(F.struct(F.col("start_pos").alias("pos"), F.lit(1).alias("n")), F.struct(F.col("end_pos").alias("pos"), F.lit(-1).alias("n")))
+    fixed = genome_n_runs(fasta_lines).select("contig", F.inline(edges)).unionByName(
+        lengths.select("contig", F.lit(0).cast("long").alias("pos"), F.lit(0).alias("n")))
+    fixed = fixed.select(F.explode(F.lit(names) if names else F.array().cast("array<string>")).alias("who"), "contig", "pos",
+                         F.lit(0).cast("long").alias("step"), "n")
+    steps = (steps.unionByName(fixed).groupBy("who", "contig", "pos").agg(F.sum("step").alias("step"), F.sum("n").alias("n"))
+             .join(lengths, "contig").where("pos < contig_length and (step != 0 or n != 0 or pos = 0)"))
+
+    by = ["who", "contig"]
+    runs = running_sum(running_sum(steps, "step", "pos", "depth", by), "n", "pos", "in_n", by)
+    # A run ends where the next one starts, which may lie in a later bucket of positions.
+    bucket = runs.withColumn("bucket", F.floor(F.col("pos") / (1 << 20)))
+    firsts = bucket.groupBy(*by, "bucket").agg(F.min("pos").alias("first"))
+    firsts = firsts.select(*by, "bucket", F.lead("first").over(Window.partitionBy(*by).orderBy("bucket")).alias("after"))
+    end = F.lead("pos").over(Window.partitionBy(*by, "bucket").orderBy("pos"))
+    state = (F.when(F.col("in_n") > 0, "ref_n").when(F.col("depth") >= min_callable, "callable")
+             .when(F.col("depth") > 0, "low_coverage").otherwise("no_coverage"))
+    return bucket.withColumn("end_pos", end).join(firsts, [*by, "bucket"]).select(
+        F.when(F.col("who") != "", F.substr("who", F.lit(2))).alias("sample"), "contig", F.col("pos").alias("start_pos"),
+        F.coalesce("end_pos", "after", "contig_length").alias("end_pos"), "depth", state.alias("state"))
+
+
+def callable_loci(runs: DataFrame) -> DataFrame:
+    """Per sample, maximal runs of one calling state, from ``depth_runs``."""
+    return IV.merge_intervals(runs, ["sample", "contig", "state"], adjacent=True).select("sample", "contig", "start_pos", "end_pos", "state")
 
 
 def contigs(fasta_lines: DataFrame) -> DataFrame:

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from helixframe.operators import known as K
 from helixframe.operators import realign as RA
 from helixframe.plans.common import reads, tables
-from helixframe.session import materialize
+from helixframe.session import job_folder, materialize
 
 
 def _parts(spark: SparkSession, folder: str):
@@ -47,3 +48,12 @@ def realign_indels(spark: SparkSession, folder: str) -> DataFrame:
                       "old_start", "old_cigar")
 
 
+def realign_known_indels(spark: SparkSession, folder: str) -> DataFrame:
+    """Reads realigned around known indels, also written as a read table."""
+    t = tables(spark, folder)
+    known = K.indels_from_known(t.known_variants(), t.fasta_lines())
+    path = job_folder(spark, "realigned")
+    RA.realign_indels(reads(spark, folder), t.fasta_lines(), known).write.parquet(path)
+    return spark.read.parquet(path).select(
+        "read_name", "read_group", "flag", "contig", "start_pos", "end_pos", "cigar", F.coalesce("old_start", "start_pos").alias("old_start_pos"),
+        F.coalesce("old_cigar", "cigar").alias("old_cigar"), F.col("old_cigar").isNotNull().alias("realigned"))

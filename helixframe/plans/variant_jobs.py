@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from helixframe.functions.rows import distinct_rows
 from helixframe.operators import duplicates as D
 from helixframe.operators import genotype as G
 from helixframe.operators import known as K
 from helixframe.operators import vcf_text
 from helixframe.operators.coverage import coverage_reads
-from helixframe.operators.reads import filter_callable
+from helixframe.operators.reads import CALLABLE_COLUMNS, filter_callable
 from helixframe.plans.common import reads, tables
 from helixframe.session import job_folder, materialize
 from helixframe.sources import fasta, sinks
@@ -66,9 +67,10 @@ def _sample_table(read_groups: DataFrame) -> DataFrame:
 
 
 def _genotype_reads(spark: SparkSession, folder: str) -> DataFrame:
-    """Callable reads with duplicate-marking losers dropped, sample attached."""
+    """Callable reads with duplicate-marking losers dropped, exact repeats once, sample attached."""
     t = tables(spark, folder)
-    kept = filter_callable(D.mark_duplicates(filter_callable(reads(spark, folder)), t.read_groups()))
+    kept = distinct_rows(filter_callable(D.mark_duplicates(filter_callable(reads(spark, folder)), t.read_groups())),
+                         keep=CALLABLE_COLUMNS)
     return kept.join(_sample_table(t.read_groups()).filter(F.col("sample").isNotNull()), "read_group")
 
 
