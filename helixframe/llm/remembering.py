@@ -8,7 +8,7 @@ from typing import Any
 
 #: Bytes of words and values after which a worker starts a new set of remembered ones.
 #: The last set is kept beside it, so that frequent words are never forgotten.
-REMEMBERED_BYTES = 110_000_000
+REMEMBERED_BYTES = 80_000_000
 #: What an entry takes besides its word and value.
 ENTRY_BYTES = 120
 #: Longer "words", such as passages of scripts without spaces, rarely come again and

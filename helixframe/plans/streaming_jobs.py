@@ -1,4 +1,8 @@
-"""Streaming report jobs run over the alignments table until it has all arrived."""
+"""Streaming report jobs run over the alignments table until it has all arrived.
+
+Progress, state and results lie under ``base``; with the same one, a job goes on where it
+stopped. By default a new folder is taken.
+"""
 
 from __future__ import annotations
 
@@ -16,18 +20,18 @@ def _source_glob(t) -> str:
     return path[:-1] + "[" + path[-1] + "]"
 
 
-def streaming_flagstat(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_flagstat(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
     """Flag counts per sample, maintained by a checkpointed streaming query."""
     t = tables(spark, folder)
-    base = job_folder(spark, "streaming-flagstat")
+    base = base or job_folder(spark, "streaming-flagstat")
     S.streaming_flagstat(spark, _source_glob(t), t.read_groups(), base + "/checkpoint", base + "/result")
     return S.latest_result(spark, base + "/result").select(*S.FLAGSTAT_COLUMNS)
 
 
-def streaming_sample_coverage(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_sample_coverage(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
     """Aligned bases and reads per sample and contig, maintained by a streaming query."""
     t = tables(spark, folder)
-    base = job_folder(spark, "streaming-coverage")
+    base = base or job_folder(spark, "streaming-coverage")
     lengths = fasta.contigs(t.fasta_lines())
     S.streaming_sample_coverage(spark, _source_glob(t), t.read_groups(), lengths, base + "/checkpoint",
                                 base + "/result")

@@ -32,24 +32,6 @@ def _memo(kind: str, fasta_lines: DataFrame, build, *args) -> DataFrame:
     return df
 
 
-def release_genome_cache() -> None:
-    """Unpersist the genome tables built so far."""
-    for df in _PERSISTED.values():
-        df.unpersist()
-    _PERSISTED.clear()
-
-
-def fasta_lines_from_text(spark, paths) -> DataFrame:
-    """FASTA text files to ``(line_no, text)`` with 1-based line numbers.
-
-    Line numbers come from each line's position in its file (zipWithIndex
-    keeps the file's order across splits without one task per file).
-    """
-    text = spark.read.text(paths)
-    rdd = text.rdd.zipWithIndex().map(lambda r: (r[1] + 1, r[0][0]))
-    return spark.createDataFrame(rdd, "line_no long, text string")
-
-
 def genome_lines(fasta_lines: DataFrame) -> DataFrame:
     """Sequence lines with their contig and 0-based offset in it.
 

@@ -19,16 +19,6 @@ PARSED_COLUMNS = ["file_name", "line_no", "read_name", "flag", "contig", "contig
                   "read_group", "sample", "library", "attributes"]
 
 
-def sam_lines_from_text(spark, paths) -> DataFrame:
-    """SAM text files to (file_name, line_no, text), numbering lines per file."""
-    text = spark.read.text(paths).withColumn("file_name", F.input_file_name())
-    rdd = text.rdd.zipWithIndex().map(lambda r: (r[0][1], r[1], r[0][0]))
-    df = spark.createDataFrame(rdd, "file_name string, idx long, text string")
-    first = df.groupBy("file_name").agg(F.min("idx").alias("_first"))
-    return df.join(first, "file_name").select("file_name", (F.col("idx") - F.col("_first") + 1).alias("line_no"),
-                                              "text")
-
-
 def _tag(fields: F.Column, name: str) -> F.Column:
     """Value of header tag ``name`` (e.g. 'SN') among tab-separated fields."""
     hit = F.filter(fields, lambda f: f.startswith(name + ":"))
