@@ -266,14 +266,44 @@ def fragment_gc_content(fasta_lines: DataFrame, callable_reads: DataFrame, lengt
                     "n_bases_acgt", F.coalesce("n_reads", F.lit(0).cast("long")).alias("n_reads")))
 
 
-def genome_n_runs(fasta_lines: DataFrame) -> DataFrame:
-    """Maximal runs of N bases: contig, start_pos, end_pos."""
+def letter_runs(fasta_lines: DataFrame, letters: str = "N") -> DataFrame:
+    """Maximal runs of genome letters of the character class ``letters``: contig, start_pos, end_pos."""
+    border = f"(?<=[{letters}])(?![{letters}])|(?<![{letters}])(?=[{letters}])"
     pieces = fasta.chunks(fasta_lines).select("contig", "chunk_start", F.posexplode(
-        F.split("chunk_bases", "(?<=N)(?!N)|(?<!N)(?=N)")).alias("_i", "_piece")).withColumn("_len", F.length("_piece"))
+        F.split("chunk_bases", border)).alias("_i", "_piece")).withColumn("_len", F.length("_piece"))
     w = Window.partitionBy("contig", "chunk_start").orderBy("_i").rowsBetween(Window.unboundedPreceding, -1)
     start = F.col("chunk_start") + F.coalesce(F.sum("_len").over(w), F.lit(0))
     runs = pieces.select("contig", start.alias("start_pos"), (start + F.col("_len")).alias("end_pos"), "_piece")
-    return IV.merge_intervals(runs.filter(F.col("_piece").startswith("N")), ["contig"], adjacent=True)
+    return IV.merge_intervals(runs.filter(F.col("_piece").rlike(f"^[{letters}]")), ["contig"], adjacent=True)
+
+
+def runs_between_steps(steps: DataFrame, samples: list[str], fasta_lines: DataFrame, letters: str = "N") -> DataFrame:
+    """Running totals of ``steps`` (who, contig, pos, step) as runs over the whole genome.
+
+    Columns: who, contig, start_pos, end_pos, depth (the total) and masked, whether the
+    genome has a letter of the class ``letters`` there. Neighbouring runs differ in one
+    of them. Every one of ``samples`` has each contig from start to end; steps elsewhere are
+    ignored.
+    """
+    lengths = fasta.contigs(fasta_lines).select("contig", "contig_length")
+    edges = F.array(F.struct(F.col("start_pos").alias("pos"), F.lit(1).alias("n")), F.struct(F.col("end_pos").alias("pos"), F.lit(-1).alias("n")))
+    fixed = letter_runs(fasta_lines, letters).select("contig", F.inline(edges)).unionByName(
+        lengths.select("contig", F.lit(0).cast("long").alias("pos"), F.lit(0).alias("n")))
+    fixed = fixed.select(F.explode(F.lit(samples) if samples else F.array().cast("array<string>")).alias("who"), "contig", "pos",
+                         F.lit(0).cast("long").alias("step"), "n")
+    summed = steps.groupBy("who", "contig", "pos").agg(F.sum("step").alias("step")).withColumn("n", F.lit(0))
+    steps = (summed.unionByName(fixed).groupBy("who", "contig", "pos").agg(F.sum("step").alias("step"), F.sum("n").alias("n"))
+             .join(lengths, "contig").where("pos < contig_length and (step != 0 or n != 0 or pos = 0)"))
+    by = ["who", "contig"]
+    runs = running_sum(running_sum(steps, "step", "pos", "depth", by), "n", "pos", "letters", by)
+    # A run ends where the next one starts, which may lie in a later bucket of positions.
+    bucket = runs.withColumn("bucket", F.floor(F.col("pos") / (1 << 20)))
+    firsts = bucket.groupBy(*by, "bucket").agg(F.min("pos").alias("first"))
+    firsts = firsts.select(*by, "bucket", F.lead("first").over(Window.partitionBy(*by).orderBy("bucket")).alias("after"))
+    end = F.lead("pos").over(Window.partitionBy(*by, "bucket").orderBy("pos"))
+    return bucket.withColumn("end_pos", end).join(firsts, [*by, "bucket"]).select(
+        *by, F.col("pos").alias("start_pos"), F.coalesce("end_pos", "after", "contig_length").alias("end_pos"), "depth",
+        (F.col("letters") > 0).alias("masked"))
 
 
 def depth_runs(reads: DataFrame, fasta_lines: DataFrame, min_callable: int = 4) -> DataFrame:
@@ -286,38 +316,18 @@ def depth_runs(reads: DataFrame, fasta_lines: DataFrame, min_callable: int = 4)
     (N bases). What lies outside the FASTA's contigs is ignored. ``reads`` of no sample
     form the sample null.
     """
-    lengths = fasta.contigs(fasta_lines).select("contig", "contig_length")
     # A text stands for each sample, as null can't be joined.
     who = F.coalesce(F.concat(F.lit("="), "sample"), F.lit(""))
     placed = C.with_elements(reads.select(who.alias("who"), "contig", "start_pos", "cigar"))
     spans = placed.select("who", "contig", "start_pos", F.explode(F.filter("elems", lambda e: e["op"].isin(*DEPTH_OPS))).alias("e"))
     start = F.col("start_pos") + F.col("e.ref_off")
     edges = F.array(F.struct(start.alias("pos"), F.lit(1).alias("step")), F.struct((start + F.col("e.len")).alias("pos"), F.lit(-1).alias("step")))
-    steps = spans.select("who", "contig", F.inline(edges)).select("who", "contig", "pos", "step", F.lit(0).alias("n"))
-    steps = steps.groupBy("who", "contig", "pos").agg(F.sum("step").alias("step"), F.sum("n").alias("n"))
-
-    # Every sample has each contig's start and the edges of its N runs.
-    names = sorted(r.who for r in reads.select(who.alias("who")).distinct().collect())
-    edges = F.array(F.struct(F.col("start_pos").alias("pos"), F.lit(1).alias("n")), F.struct(F.col("end_pos").alias("pos"), F.lit(-1).alias("n")))
-    fixed = genome_n_runs(fasta_lines).select("contig", F.inline(edges)).unionByName(
-        lengths.select("contig", F.lit(0).cast("long").alias("pos"), F.lit(0).alias("n")))
-    fixed = fixed.select(F.explode(F.lit(names) if names else F.array().cast("array<string>")).alias("who"), "contig", "pos",
-                         F.lit(0).cast("long").alias("step"), "n")
-    steps = (steps.unionByName(fixed).groupBy("who", "contig", "pos").agg(F.sum("step").alias("step"), F.sum("n").alias("n"))
-             .join(lengths, "contig").where("pos < contig_length and (step != 0 or n != 0 or pos = 0)"))
-
-    by = ["who", "contig"]
-    runs = running_sum(running_sum(steps, "step", "pos", "depth", by), "n", "pos", "in_n", by)
-    # A run ends where the next one starts, which may lie in a later bucket of positions.
-    bucket = runs.withColumn("bucket", F.floor(F.col("pos") / (1 << 20)))
-    firsts = bucket.groupBy(*by, "bucket").agg(F.min("pos").alias("first"))
-    firsts = firsts.select(*by, "bucket", F.lead("first").over(Window.partitionBy(*by).orderBy("bucket")).alias("after"))
-    end = F.lead("pos").over(Window.partitionBy(*by, "bucket").orderBy("pos"))
-    state = (F.when(F.col("in_n") > 0, "ref_n").when(F.col("depth") >= min_callable, "callable")
+    samples = sorted(r.who for r in reads.select(who.alias("who")).distinct().collect())
+    runs = runs_between_steps(spans.select("who", "contig", F.inline(edges)), samples, fasta_lines)
+    state = (F.when(F.col("masked"), "ref_n").when(F.col("depth") >= min_callable, "callable")
              .when(F.col("depth") > 0, "low_coverage").otherwise("no_coverage"))
-    return bucket.withColumn("end_pos", end).join(firsts, [*by, "bucket"]).select(
-        F.when(F.col("who") != "", F.substr("who", F.lit(2))).alias("sample"), "contig", F.col("pos").alias("start_pos"),
-        F.coalesce("end_pos", "after", "contig_length").alias("end_pos"), "depth", state.alias("state"))
+    return runs.select(F.when(F.col("who") != "", F.substr("who", F.lit(2))).alias("sample"), "contig", "start_pos", "end_pos", "depth",
+                       state.alias("state"))
 
 
 def callable_loci(runs: DataFrame) -> DataFrame:
