@@ -115,6 +115,15 @@ def chunks(fasta_lines: DataFrame, length: int = CHUNK) -> DataFrame:
         F.col("bases").alias("chunk_bases"))
 
 
+def blank_positions(chunks: DataFrame, positions: DataFrame, length: int = CHUNK) -> DataFrame:
+    """``chunks`` with N in place of the bases at ``positions`` (contig, pos)."""
+    spots = positions.groupBy("contig", F.floor(F.col("pos") / length).alias("chunk")).agg(
+        F.collect_set((F.col("pos") % length).cast("int")).alias("spots"))
+    blanked = F.reduce("spots", F.col("chunk_bases"), lambda bases, spot: F.overlay(bases, F.lit("N"), spot + 1, F.lit(1)))
+    return chunks.join(spots, ["contig", "chunk"], "left").select(
+        "contig", "chunk", "chunk_start", F.coalesce(blanked, F.col("chunk_bases")).alias("chunk_bases"))
+
+
 def reference_span(spans: DataFrame, fasta_lines: DataFrame, start: str, end: str,
                    key: list[str], out: str = "ref_bases", length: int = CHUNK) -> DataFrame:
     """Attach the genome's bases over ``[start, end)`` to each span row.
