@@ -1,9 +1,7 @@
-"""Benchmark passages in documents, found by winnowed fingerprints."""
+"""Benchmark passages in documents: winnowed fingerprints of both sides, joined in Spark."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -11,149 +9,118 @@ from pyspark.sql import functions as F
 
 from helixframe.llm.mapping import map_texts
 from helixframe.llm.words import PLAIN_WORDS, run_hashes, word_hashes
-from helixframe.session import materialize
-
-#: Bytes of benchmark text that tasks hold in memory at once. A larger benchmark
-#: is matched in parts, one after the other.
-PART_BYTES = 20_000_000
-
-
-def _winnowed(hashes: np.ndarray, window: int) -> np.ndarray:
-    """Places that hold the minimum of some ``window`` neighbouring values."""
-    n = len(hashes) - window + 1
-    if n < 1:
-        return np.zeros(0, np.int64)
-    least = hashes[:n].copy()
-    for i in range(1, window):
-        np.minimum(least, hashes[i:i + n], out=least)
-    chosen = np.zeros(len(hashes), bool)
-    for i in range(window):
-        chosen[i:i + n] |= hashes[i:i + n] == least
-    return np.flatnonzero(chosen)
-
-
-class _Windows:
-    """Distinct runs of words by their hashes, with the distinct items that hold each."""
-
-    def __init__(self, hashes: np.ndarray, items: np.ndarray):
-        order = np.lexsort((items, hashes))
-        hashes, items = hashes[order], items[order]
-        new = np.append(True, (hashes[1:] != hashes[:-1]) | (items[1:] != items[:-1]))[:len(hashes)]
-        self.items, hashes = items[new], hashes[new]
-        self.hashes, first = np.unique(hashes, return_index=True)
-        self.first = np.append(first, len(hashes))
-
-    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which of ``hashes`` are known, and their numbers."""
-        at = np.searchsorted(self.hashes, hashes)
-        known = np.flatnonzero(np.append(self.hashes, np.uint64(0))[at] == hashes) if len(self.hashes) else np.empty(0, int)
-        known = known[at[known] < len(self.hashes)]
-        return known, at[known]
-
-    def holders(self, docs: np.ndarray, windows: np.ndarray) -> np.ndarray:
-        """Distinct (document, item) pairs of documents and the windows in them."""
-        docs, windows = np.unique(np.stack([docs, windows]), axis=1)
-        count = self.first[windows + 1] - self.first[windows]
-        place = np.arange(count.sum()) + np.repeat(self.first[windows] - np.cumsum(count) + count, count)
-        return np.unique(np.stack([np.repeat(docs, count), self.items[place]]), axis=1)
-
-
-class PassageIndex:
-    """Fingerprints of a bounded set of benchmark items.
-
-    Of the k-word hashes, the minimum of every window is kept, so that any
-    ``span`` shared words hold a fingerprint that both sides keep. Around a shared
-    fingerprint, whole windows are looked up. Each place of a document is looked up by
-    itself, however often its words repeat there or in the items.
+from helixframe.session import job_folder
+
+#: Size of the filter that spares most passages of documents the join. A benchmark that
+#: fills it makes the join larger, never the result different.
+FILTER_BITS = 1 << 25
+
+#: The words that ``PLAIN_WORDS`` leaves, once A-Z are in lower case.
+_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: A passage by the fingerprint it keeps and by all its words.
+_PASSAGE = ["print", "passage"]
+
+
+def _passages(words: np.ndarray, length: int, span: int) -> tuple[np.ndarray, np.ndarray]:
+    """Fingerprint and hash of each run of ``length`` words.
+
+    The fingerprint of ``span`` words is the least hash of the shorter runs in them, so
+    neighbouring passages mostly share it. A passage with fewer words is its own.
     """
+    whole = run_hashes(words, length)
+    if length < span:
+        return whole, whole
+    k = (span + 1) // 2
+    runs = run_hashes(words, k)
+    least = runs[:len(whole)].copy()
+    for i in range(1, span - k + 1):
+        np.minimum(least, runs[i:i + len(whole)], out=least)
+    return least, whole
+
 
-    def __init__(self, items: dict[bytes, list[str]], span: int):
-        self.span, self.k = span, (span + 1) // 2
-        self.names = list(items.values())
-        words, starts, ends = word_hashes(list(items), PLAIN_WORDS)
-        grams = run_hashes(words, self.k)
-        self.keys = np.unique(grams[_winnowed(grams, span - self.k + 1)])
-        #: By number of words. Items with fewer than ``span`` count as one passage.
-        self.windows: dict[int, _Windows] = {}
-        lengths = ends - starts
-        for n in np.unique(np.minimum(lengths[lengths > 0], span)).tolist():
-            own = np.flatnonzero(lengths >= span if n == span else lengths == n)
-            count = lengths[own] - n + 1
-            places = np.arange(count.sum()) + np.repeat(starts[own] - np.cumsum(count) + count, count)
-            self.windows[n] = _Windows(run_hashes(words, n)[places], np.repeat(own, count))
-
-    def _near_fingerprints(self, words: np.ndarray) -> np.ndarray:
-        """Where the windows begin that hold a fingerprint of an item."""
-        grams = run_hashes(words, self.k)
-        places = _winnowed(grams, self.span - self.k + 1)
-        if not len(self.keys) or not len(places):
-            return np.empty(0, int)
-        at = np.minimum(np.searchsorted(self.keys, grams[places]), len(self.keys) - 1)
-        places = places[self.keys[at] == grams[places]]
-        near = np.zeros(len(words) + self.span, bool)
-        for i in range(self.span - self.k + 1):
-            near[np.maximum(places - i, 0)] = True
-        return np.flatnonzero(near[:max(0, len(words) - self.span + 1)])
-
-    def match(self, texts: list[bytes]) -> tuple[np.ndarray, list[np.ndarray], list[list[str]]]:
-        """For each text: number of words, places of words in shared passages, and
-        the names of the items they come from, sorted."""
+def _lists(owner: np.ndarray, count: int, **fields: np.ndarray) -> pa.Array:
+    """A list of structs for each of ``count`` owners, from rows sorted by owner."""
+    arrays = [pa.array(x.view(np.int64) if x.dtype == np.uint64 else x.astype(np.int32)) for x in fields.values()]
+    offsets = np.searchsorted(owner, np.arange(count + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays(arrays, list(fields)))
+
+
+def _stored(table: DataFrame, name: str) -> DataFrame:
+    """``table`` written to the shared folder, so that Spark knows its size when it plans joins."""
+    path = job_folder(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def benchmark_passages(benchmark: DataFrame, span: int) -> DataFrame:
+    """One row (name, length, print, passage) for each different passage of an item."""
+
+    def cut(texts: list[bytes]) -> list[pa.Array]:
         words, starts, ends = word_hashes(texts, PLAIN_WORDS)
-        change, names = np.zeros(len(words) + 1, np.int64), [set() for _ in texts]
-        for n, windows in self.windows.items():
-            if n == self.span:
-                places = self._near_fingerprints(words)
-                hashes = run_hashes(words[places[:, None] + np.arange(n)].ravel(), n)[::n]
-            else:
-                hashes = run_hashes(words, n)
-                places = np.arange(len(hashes))
-            known, window = windows.find(hashes)
-            start = places[known]
-            change[start] += 1  # places are distinct
-            change[start + n] -= 1
-            for doc, item in windows.holders(np.searchsorted(starts, start, "right") - 1, window).T.tolist():
-                names[doc].update(self.names[item])
-        hit = np.flatnonzero(np.cumsum(change)[:len(words)] > 0)
-        cuts = np.searchsorted(hit, np.append(starts, len(words) + 1))
-        places = [hit[a:b] - start for a, b, start in zip(cuts[:-1], cuts[1:], starts)]
-        return ends - starts, places, [sorted(x) for x in names]
-
-
-def _parts(benchmark: DataFrame) -> Iterator[dict[bytes, list[str]]]:
-    """Benchmark texts of bounded total size, each with the names of its items."""
-    part: dict[bytes, list[str]] = {}
-    size = 0
-    texts = benchmark.where("text is not null").select(
-        F.col("text").cast("binary").alias("text"), F.col("item_id").cast("string").alias("name"))
-    for row in texts.toLocalIterator():
-        text = bytes(row.text)
-        if part and size + len(text) > PART_BYTES:
-            yield part
-            part, size = {}, 0
-        part.setdefault(text, []).extend([] if row.name is None else [row.name])
-        size += len(text)
-    yield part
-
-
-#: Results of the parts matched so far.
-_BEFORE = {"hit_words": "hit_words so far", "hit_items": "hit_items so far"}
-
-
-def _match_part(docs: DataFrame, part: dict[bytes, list[str]], span: int, keep: list[str] | None) -> DataFrame:
-    """Match one part of the benchmark and add its results to earlier ones."""
-    index = docs.sparkSession.sparkContext.broadcast(PassageIndex(part, span))
-
-    def match(texts: list[bytes]) -> list[pa.Array]:
-        n, places, names = index.value.match(texts)
-        return [pa.array(n, pa.int64()), pa.array([p.astype(np.int32) for p in places], pa.list_(pa.int32())),
-                pa.array(names, pa.list_(pa.string()))]
-
-    earlier = [c for c in _BEFORE.values() if c in docs.columns]
-    found = map_texts(docs, match, "n_words long, hit_words array<int>, hit_items array<string>",
-                      keep and [*dict.fromkeys(keep), *earlier])
-    for name in earlier and _BEFORE:
-        found = found.withColumn(name, F.array_sort(F.array_union(name, _BEFORE[name])))
-    return found.drop(*earlier)
+        lengths = np.minimum(ends - starts, span)
+        rows = [np.zeros((4, 0), np.uint64)]
+        for n in np.unique(lengths[lengths > 0]).tolist():
+            own = np.flatnonzero(lengths == n)
+            count = ends[own] - starts[own] - n + 1
+            place = np.arange(count.sum()) + np.repeat(starts[own] - np.cumsum(count) + count, count)
+            least, whole = _passages(words, n, span)
+            rows.append(np.stack([np.repeat(own, count).astype(np.uint64), np.full(len(place), n, np.uint64),
+                                  least[place], whole[place]]))
+        item, length, least, whole = np.unique(np.concatenate(rows, axis=1), axis=1)
+        return [_lists(item, len(texts), length=length.astype(np.int32), print=least, passage=whole)]
+
+    items = benchmark.where("text is not null").select(F.col("item_id").cast("string").alias("name"), "text")
+    found = map_texts(items, cut, "passages array<struct<length: int, print: bigint, passage: bigint>>", ["name"])
+    return found.select("name", F.inline("passages"))
+
+
+def _filter_of(passages: DataFrame) -> np.ndarray:
+    """Bits for all fingerprints and passages; at most ``FILTER_BITS`` reach the driver."""
+    bit = passages.select(F.explode(F.array(*_PASSAGE)).alias("hash")).select(
+        F.col("hash").bitwiseAND(F.lit(FILTER_BITS - 1)).alias("bit"))
+    slots = bit.groupBy(F.expr("bit div 64").alias("slot")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("bits")).toArrow()
+    bits = np.zeros(max(1, FILTER_BITS // 64), np.int64)
+    bits[slots["slot"].to_numpy()] = slots["bits"].to_numpy()
+    return bits.view(np.uint64)
+
+
+def _in_filter(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    bit = hashes & np.uint64(len(bits) * 64 - 1)
+    return (bits[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
+
+
+def _likely_passages(docs: DataFrame, passages: DataFrame, span: int) -> DataFrame:
+    """Rows (text_key, place, length, print, passage) for passages of different texts that
+    the filter takes for the benchmark's."""
+    lengths = sorted(r.length for r in passages.select("length").distinct().collect())
+    bits = docs.sparkSession.sparkContext.broadcast(_filter_of(passages))
+
+    def cut(texts: list[bytes]) -> list[pa.Array]:
+        words, starts, _ = word_hashes(texts, PLAIN_WORDS)
+        rows = [np.zeros((4, 0), np.uint64)]
+        for n in lengths:
+            least, whole = _passages(words, n, span)
+            place = np.flatnonzero(_in_filter(bits.value, least))
+            place = place[_in_filter(bits.value, whole[place])]
+            rows.append(np.stack([place.astype(np.uint64), np.full(len(place), n, np.uint64), least[place], whole[place]]))
+        place, length, least, whole = np.concatenate(rows, axis=1)
+        order = np.argsort(place, kind="stable")
+        place = place[order].astype(np.int64)
+        doc = np.searchsorted(starts, place, "right") - 1
+        return [_lists(doc, len(texts), place=place - starts[doc], length=length[order].astype(np.int32),
+                       print=least[order], passage=whole[order])]
+
+    texts = docs.where("text is not null").select(F.md5("text").alias("text_key"), "text")
+    found = map_texts(texts, cut, "passages array<struct<place: int, length: int, print: bigint, passage: bigint>>",
+                      ["text_key"])
+    return found.where(F.size("passages") > 0).dropDuplicates(["text_key"]).select("text_key", F.inline("passages"))
+
+
+def _words_of(places: str, length: str) -> F.Column:
+    """Sorted places of the words in runs that begin at the sorted ``places``."""
+    following = F.concat(F.slice(places, 2, F.size(places)), F.array(F.element_at(places, -1) + F.col(length)))
+    return F.flatten(F.zip_with(places, following, lambda a, b: F.sequence(a, F.least(a + F.col(length), b) - 1)))
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, span: int = 10,
@@ -164,15 +131,32 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, span: int = 1
     ``span`` words in a row that an item also has are a passage; an item with
     fewer words is one passage as a whole. New columns: n_words; hit_words, the
     sorted places of words inside passages, from 0; and hit_items, the sorted
-    item_ids (as strings) they come from.
+    item_ids (as strings) they come from. ``keep`` names the columns of ``docs`` to
+    return, all by default; one with the name of a new column gives way to it.
+
+    Both sides are cut into passages by tasks. Spark joins them on their fingerprint and
+    extends a hit to the whole passage by a second hash. Each different text is
+    looked up once, however many documents have it.
 
     Null texts have no words, and items without words match nothing. An item
     without an item_id counts for hit_words but can't be listed. Repeated items
-    are listed once. An empty benchmark leaves all documents clean.
+    are listed once. An empty benchmark leaves all documents clean. A very long text
+    costs one row for each of its words that begins a shared passage.
     """
-    parts = _parts(benchmark)
-    part, following = next(parts), next(parts, None)
-    while following is not None:
-        docs = materialize(_match_part(docs, part, span, keep and [*keep, "text"]).withColumnsRenamed(_BEFORE))
-        part, following = following, next(parts, None)
-    return _match_part(docs, part, span, keep)
+    passages = _stored(benchmark_passages(benchmark, span), "benchmark-passages")
+    likely = _stored(_likely_passages(docs, passages, span), "likely-passages")
+    shared = likely.join(passages, _PASSAGE, "left_semi")
+    words = (shared.groupBy("text_key", "length").agg(F.array_sort(F.collect_list("place")).alias("places"))
+             .groupBy("text_key").agg(F.flatten(F.collect_list(_words_of("places", "length"))).alias("words"))
+             .select("text_key", F.array_sort(F.array_distinct("words")).alias("hit_words")))
+    items = (shared.select("text_key", *_PASSAGE).distinct().join(passages, _PASSAGE)
+             .groupBy("text_key").agg(F.array_sort(F.collect_set("name")).alias("hit_items")))
+    found = _stored(words.join(items, "text_key"), "shared-passages").withColumnRenamed("text_key", "key of the text")
+
+    new = ["n_words", "hit_words", "hit_items"]
+    kept = [F.col(f"`{c}`") for c in keep or docs.columns if c not in new]
+    n_words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(_WORD)).cast("long").alias("n_words")
+    return docs.select(*kept, n_words, F.md5("text").alias("key of the text")).join(
+        found, "key of the text", "left").select(
+        *kept, "n_words", F.coalesce("hit_words", F.array().cast("array<int>")).alias("hit_words"),
+        F.coalesce("hit_items", F.array().cast("array<string>")).alias("hit_items"))

@@ -36,9 +36,10 @@ def test_near_duplicates_survive_split_cells(spark, monkeypatch):
     assert {r.component_id for r in rows} == {0} and [r.doc_id for r in rows if r.kept] == [0]
 
 
-def test_benchmark_in_parts_gives_the_same_result(spark, data_dir, monkeypatch):
+def test_a_full_filter_of_passages_gives_the_same_result(spark, data_dir, monkeypatch):
     whole = jobs.report_contamination(spark, f"{data_dir}/sf0.001").collect()
-    monkeypatch.setattr(decontamination, "PART_BYTES", 4000)
+    assert any(row.contaminated for row in whole)
+    monkeypatch.setattr(decontamination, "FILTER_BITS", 64)
     assert Counter(jobs.report_contamination(spark, f"{data_dir}/sf0.001").collect()) == Counter(whole)
 
 
@@ -188,12 +189,16 @@ def test_pages_are_labelled_by_their_paragraphs(spark):
     assert [r[0] for r in rows] == [None, "block", "allow", "block", "block"]
 
 
-def test_repeated_words_of_documents_and_items_are_looked_up_once_each():
-    """Repeats in a text and in many items: as many places as words, not as pairs of them."""
-    items = {b"same " * 30_000: ["long"], **{b"same " * n + str(n).encode(): [str(n)] for n in range(1, 40)}, b"same": ["one"]}
-    n, places, names = decontamination.PassageIndex(items, 10).match([b"same " * 50_000, b"other same", b"", b"x " * 9])
-    assert n.tolist() == [50_000, 2, 0, 9] and [len(p) for p in places] == [50_000, 1, 0, 0]
-    assert names == [sorted(["long", "one", *map(str, range(10, 40))]), ["one"], [], []]
+def test_repeated_words_of_documents_and_items_are_looked_up_once_each(spark):
+    """Repeats in a text and in many items: as many rows as words, not as pairs of them."""
+    items = [("long", "same " * 30_000), *((str(n), "same " * n + str(n)) for n in range(1, 40)), ("one", "same"), (None, "other")]
+    texts = ["same " * 50_000, "Same; different", "", "x " * 9, None, "an other"]
+    docs = spark.createDataFrame([(i, t, "own") for i, t in enumerate(texts * 2)], "doc_id int, text string, n_words string")
+    found = decontamination.find_benchmark_passages(docs, spark.createDataFrame(items, "item_id string, text string"))
+    rows = sorted(found.collect(), key=lambda r: r.doc_id)
+    assert [r.n_words for r in rows] == [50_000, 2, 0, 9, 0, 2] * 2 and [r.text for r in rows] == texts * 2
+    assert [r.hit_words for r in rows] == [[*range(50_000)], [0], [], [], [], [1]] * 2
+    assert [r.hit_items for r in rows] == [sorted(["long", "one", *map(str, range(10, 40))]), ["one"], [], [], [], []] * 2
 
 
 def test_only_letters_make_a_language():
