@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from helixframe.llm.mapping import map_texts
 from helixframe.llm.words import PLAIN_WORDS, run_hashes, word_hashes
@@ -15,8 +16,6 @@ from helixframe.session import job_folder
 #: fills it makes the join larger, never the result different.
 FILTER_BITS = 1 << 25
 
-#: The words that ``PLAIN_WORDS`` leaves, once A-Z are in lower case.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: A passage by the fingerprint it keeps and by all its words.
 _PASSAGE = ["print", "passage"]
 
@@ -117,6 +116,11 @@ def _likely_passages(docs: DataFrame, passages: DataFrame, span: int) -> DataFra
     return found.where(F.size("passages") > 0).dropDuplicates(["text_key"]).select("text_key", F.inline("passages"))
 
 
+@F.arrow_udf(LongType())
+def _count_words(texts: pa.Array) -> pa.Array:
+    return pa.array([len(text.translate(PLAIN_WORDS).split()) for text in texts.to_pylist()], pa.int64())
+
+
 def _words_of(places: str, length: str) -> F.Column:
     """Sorted places of the words in runs that begin at the sorted ``places``."""
     following = F.concat(F.slice(places, 2, F.size(places)), F.array(F.element_at(places, -1) + F.col(length)))
@@ -155,7 +159,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, span: int = 1
 
     new = ["n_words", "hit_words", "hit_items"]
     kept = [F.col(f"`{c}`") for c in keep or docs.columns if c not in new]
-    n_words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(_WORD)).cast("long").alias("n_words")
+    n_words = _count_words(F.coalesce("text", F.lit("")).cast("binary")).alias("n_words")
     return docs.select(*kept, n_words, F.md5("text").alias("key of the text")).join(
         found, "key of the text", "left").select(
         *kept, "n_words", F.coalesce("hit_words", F.array().cast("array<int>")).alias("hit_words"),
