@@ -38,3 +38,16 @@ def test_very_unlikely_reads_still_count_as_heterozygous(spark):
     found = genotype_events(likelihoods, None, events, regions).collect()
     assert [(c.gt, c.ad, c.pl[1]) for c in found] == [("0/1", [10, 10], 0)]
     assert genotype_events(likelihoods, None, events, regions, min_quality=1e6).count() == 0
+
+
+def test_longer_edges_only_where_shorter_ones_repeat(spark):
+    unit = "ACGGTTCATCGGATCTTAGGACCATTGC"  # Repeated once: 28 bases that return, so edges of 25 form a cycle.
+    plain, again = "TTGACCATGCAATCGGCTAAGTCCGATGACTTAGCAGG", "TCA" + unit + unit + "GAT"
+    rows = [(region, f"read{i}", 0, bases, "?" * len(bases), f"{len(bases)}M") for region, bases in (("plain", plain), ("again", again)) for i in range(3)]
+    rows.append(("plain", "low", 0, plain, "?" * 5 + "#" + "?" * (len(plain) - 6), f"{len(plain)}M"))
+    reads = spark.createDataFrame(rows, "region_id string, read_name string, flag int, sequence string, qual string, cigar string")
+    regions = spark.createDataFrame([("plain", plain), ("again", again)], "region_id string, ref_bases string")
+    found = kmer_edges(reads, regions).collect()
+    assert {(r.region_id, r.k) for r in found} == {("plain", 25), ("again", 35)}
+    # The base of low quality is left out with every edge that holds it.
+    assert {plain.index(r.src): r.support for r in found if r.region_id == "plain"} == {i: 3 if i <= 5 else 4 for i in range(len(plain) - 25)}
