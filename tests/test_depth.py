@@ -7,6 +7,7 @@ from itertools import groupby
 
 import pytest
 
+from helixframe.operators import coverage
 from helixframe.operators import coverage as CV
 from helixframe.plans import coverage_jobs as jobs
 from helixframe.session import materialize
@@ -55,3 +56,12 @@ def test_runs_cross_borders_of_buckets(spark):
                      (None, "c", 2_097_147, 2_097_157, 1, "low_coverage"), (None, "c", 2_097_157, end, 0, "no_coverage"),
                      ("s", "c", 0, n[0], 0, "no_coverage"), ("s", "c", *n), ("s", "c", n[1], 3_000_000, 0, "no_coverage"),
                      ("s", "c", 3_000_000, end, 1, "low_coverage")]
+
+
+def test_bases_are_counted_where_their_reads_lie(spark):
+    reads = spark.createDataFrame([("s", "c", 995, "10M", "ACGTACGTAC", "?" * 10)] * 2,
+                                  "sample string, contig string, start_pos long, cigar string, sequence string, qual string")
+    counts = coverage.pileup_allele_counts(reads)
+    assert sorted((r.pos, r.a + r.c + r.g + r.t) for r in counts.collect()) == [(pos, 2) for pos in range(995, 1005)]
+    plan = counts._jdf.queryExecution().sparkPlan().toString() + counts._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(contig" in plan and "hashpartitioning(sample" not in plan
