@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from helixframe.operators import calling
+from helixframe.operators import calling, coverage
 
 READS = "sample string, contig string, start_pos long, cigar string, sequence string, qual string, read_name string, flag int, read_group string, mapq int, end_pos long"
 GENOME = [(1, ">c"), (2, "A" * 1200)]
@@ -12,6 +12,16 @@ def plan(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_activity_makes_no_row_per_base(spark):
+    lines = spark.createDataFrame(GENOME, "line_no long, text string")
+    reads = spark.createDataFrame([("s", "c", 995, "2S4M1D4M", "GGAAACAAAA", "?" * 10, "r", 0, "g", 60, 1004)] * 2
+                                  + [("s", "c", 995, None, "GG", "??", "placed at its mate", 0, "g", 60, 997)], READS)
+    found = coverage.activity_profile(reads, lines)
+    # The soft clip at 995, the C at 998 (also before the deletion).
+    assert sorted((r.pos, r.depth, r.non_ref) for r in found.collect()) == [(p, 2, 2 * (p in (995, 998))) for p in range(995, 1004)]
+    assert "FlatMapGroupsInArrow" in plan(found)
+
+
 def test_bases_of_a_region_are_not_copied_to_its_edges(spark):
     edges = spark.createDataFrame([("r", 3, "ACG", "CGT", 2), ("r", 3, "CGT", "GTA", 2)], "region_id string, k int, src string, dst string, support long")
     regions = spark.createDataFrame([("r", "ACGTA"), ("unknown", None)], "region_id string, ref_bases string")
