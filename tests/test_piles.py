@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from helixframe.operators import calling, coverage
+from helixframe.operators import calling, coverage, recalibration
 
 READS = "sample string, contig string, start_pos long, cigar string, sequence string, qual string, read_name string, flag int, read_group string, mapq int, end_pos long"
 GENOME = [(1, ">c"), (2, "A" * 1200)]
@@ -22,6 +22,16 @@ def test_activity_makes_no_row_per_base(spark):
     assert "FlatMapGroupsInArrow" in plan(found)
 
 
+def test_cells_meet_before_they_are_shuffled(spark):
+    lines = spark.createDataFrame(GENOME, "line_no long, text string")
+    groups = spark.createDataFrame([("g", "s", "l", "Illumina", None, None)], "read_group string, sample string, library string, platform string, run_date timestamp, insert_size int")
+    reads = spark.createDataFrame([("s", "c", 998, "4M", "AACA", "?5?5", "r", 16 + 128, "g", 60, 1002)], READS)
+    found = recalibration.base_covariates(reads, groups, lines)
+    assert sorted((r.pos, r.quality, r.cycle, r.context, r.is_mismatch) for r in found.collect()) == [
+        (998, 30, -4, "TT", False), (999, 20, -3, "GT", False), (1000, 30, -2, "TG", True), (1001, 20, -1, "NN", False)]
+    assert "RebalancePartitions [read_group" in plan(found)
+
+
 def test_bases_of_a_region_are_not_copied_to_its_edges(spark):
     edges = spark.createDataFrame([("r", 3, "ACG", "CGT", 2), ("r", 3, "CGT", "GTA", 2)], "region_id string, k int, src string, dst string, support long")
     regions = spark.createDataFrame([("r", "ACGTA"), ("unknown", None)], "region_id string, ref_bases string")
