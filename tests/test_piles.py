@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from helixframe.operators import calling, coverage, recalibration
 
 READS = "sample string, contig string, start_pos long, cigar string, sequence string, qual string, read_name string, flag int, read_group string, mapq int, end_pos long"
@@ -22,6 +24,17 @@ def test_activity_makes_no_row_per_base(spark):
     assert "FlatMapGroupsInArrow" in plan(found)
 
 
+def test_repeats_are_found_without_a_shuffle_of_their_own(spark):
+    lines = spark.createDataFrame(GENOME, "line_no long, text string")
+    # A read over two chunks, its exact repeat, and one that differs in a column that isn't needed here.
+    row = ("s", "c", 998, "4M", "AACA", "????", "r", 0, "g", 60, 1002)
+    reads = spark.createDataFrame([row, row, (*row[:9], 50, 1002)], READS)
+    found = coverage.activity_profile(coverage.calling_reads(reads), lines, once=True)
+    assert sorted((r.pos, r.depth, r.non_ref) for r in found.collect()) == [(p, 2, 2 * (p == 1000)) for p in range(998, 1002)]
+    shuffled = re.findall(r"Exchange hashpartitioning\([^)]*\)", found._jdf.queryExecution().executedPlan().toString())
+    assert any("chunk#" in by for by in shuffled) and not any("_fp#" in by for by in shuffled)
+
+
 def test_cells_meet_before_they_are_shuffled(spark):
     lines = spark.createDataFrame(GENOME, "line_no long, text string")
     groups = spark.createDataFrame([("g", "s", "l", "Illumina", None, None)], "read_group string, sample string, library string, platform string, run_date timestamp, insert_size int")
