@@ -65,3 +65,13 @@ def test_bases_are_counted_where_their_reads_lie(spark):
     assert sorted((r.pos, r.a + r.c + r.g + r.t) for r in counts.collect()) == [(pos, 2) for pos in range(995, 1005)]
     plan = counts._jdf.queryExecution().sparkPlan().toString() + counts._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(contig" in plan and "hashpartitioning(sample" not in plan
+
+
+def test_quantiles_come_from_counts_per_depth(spark):
+    depth = spark.range(1, 300_001).selectExpr("'s' as sample", "id as depth").unionByName(
+        spark.createDataFrame([(None, 7)], "sample string, depth long"))
+    found = coverage.approx_depth_quantiles(depth)
+    assert sorted((r.sample or "", r.level, r.depth, r.n_positions) for r in found.collect()) == [
+        ("", 0.5, 7, 1), ("", 0.9, 7, 1), ("", 0.99, 7, 1),
+        ("s", 0.5, 150_000, 300_000), ("s", 0.9, 270_000, 300_000), ("s", 0.99, 297_000, 300_000)]
+    assert "percentile_approx" not in found._jdf.queryExecution().toString()
