@@ -19,13 +19,17 @@ from helixframe.functions import flags as FL
 from helixframe.operators.reads import flagstat as flagstat_counts
 from helixframe.sources.alignments import flatten, read_group_info
 
+#: Files that have arrived are read together up to so many bytes. Every batch sends the read groups to all
+#: executors, so a batch per file would send them as often as there are files.
+BATCH_SIZE = 1 << 30
+
 FLAGSTAT_COLUMNS = ["sample", "total", "secondary", "supplementary", "duplicates", "qc_failed", "mapped", "paired",
                     "properly_paired", "both_mapped", "singletons", "mate_other_contig"]
 
 
-def read_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, source: str, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Alignment files arriving under ``source`` as a stream (declared schema)."""
-    return (spark.readStream.schema(schemas.ALIGNMENTS).option("maxFilesPerTrigger", files_per_batch)
+    return (spark.readStream.schema(schemas.ALIGNMENTS).option("maxBytesPerTrigger", batch_size)
             .parquet(source))
 
 

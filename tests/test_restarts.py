@@ -65,3 +65,13 @@ def test_stream_counts_files_once_over_restarts(spark, data_dir, tmp_path):
         expected = flagstat(flatten(spark.read.schema(table.schema).parquet(str(source))), groups)
         assert rows(found, *streaming.FLAGSTAT_COLUMNS) == rows(expected, *streaming.FLAGSTAT_COLUMNS)
     assert expected.agg({"total": "sum"}).first()[0] == reads(spark, folder).count()
+
+
+def test_small_files_are_streamed_together(spark, data_dir, tmp_path):
+    folder = scale_folder(data_dir, "sf0.001")
+    table, groups = spark.read.parquet(f"{folder}/alignments.parquet"), spark.read.parquet(f"{folder}/read_groups.parquet")
+    table.repartition(5).write.parquet(str(tmp_path / "arrived"))
+    streaming.streaming_flagstat(spark, str(tmp_path / "arrived"), groups, str(tmp_path / "state"), str(tmp_path / "result"))
+    assert len(list((tmp_path / "result").glob("epoch=*"))) == 1
+    expected = flagstat(flatten(table), groups)
+    assert rows(streaming.latest_result(spark, str(tmp_path / "result")), *streaming.FLAGSTAT_COLUMNS) == rows(expected, *streaming.FLAGSTAT_COLUMNS)
