@@ -21,7 +21,7 @@ from helixframe.sources.alignments import flatten, read_group_info
 
 #: Files that have arrived are read together up to so many bytes. Every batch sends the read groups to all
 #: executors, so a batch per file would send them as often as there are files.
-BATCH_SIZE = 1 << 30
+BATCH_SIZE = 1 << 32
 
 FLAGSTAT_COLUMNS = ["sample", "total", "secondary", "supplementary", "duplicates", "qc_failed", "mapped", "paired",
                     "properly_paired", "both_mapped", "singletons", "mate_other_contig"]
